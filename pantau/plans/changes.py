@@ -18,7 +18,8 @@ from pantau.plans.access import teacher_guardian_links
 from pantau.sources.schemas import ROLES
 from pantau.sources.tables import Tables
 
-NULL_STR = F.lit(None).cast("string")
+def _null_str() -> F.Column:
+    return F.lit(None).cast("string")
 
 
 def _first_reason(*rules: tuple[F.Column, str]) -> F.Column:
@@ -26,7 +27,7 @@ def _first_reason(*rules: tuple[F.Column, str]) -> F.Column:
     expr = None
     for cond, reason in rules:
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr.otherwise(NULL_STR)
+    return expr.otherwise(_null_str())
 
 
 def _first_per_key(df: DataFrame, key: F.Column, ok: F.Column) -> DataFrame:
@@ -51,7 +52,7 @@ def student_submissions(existing: DataFrame, subs: DataFrame) -> DataFrame:
     """
     g = F.trim(F.col("gender"))
     gender = (F.when(g == "Laki-laki", "L").when(g == "Perempuan", "P")
-              .when(g.isin("L", "P"), g).otherwise(NULL_STR))
+              .when(g.isin("L", "P"), g).otherwise(_null_str()))
     norm = subs.select(
         "seq", blank_to_null("student_no").alias("student_no"), blank_to_null("name").alias("name"),
         F.col("birth_date").cast("string").alias("_birth"), F.col("gender").alias("_gender"),
@@ -82,7 +83,7 @@ def apply_student_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFram
     new = assign_ids(judged.where(F.col("accepted")), "seq", "student_id", max_id(t.students, "student_id"))
     new_rows = new.select(
         "student_id", "student_no", "name", "birth_date", "gender", "address", "special_need", "class_id",
-        F.col("entry_year").cast("int"), NULL_STR.alias("photo"), F.lit(True).alias("active"),
+        F.col("entry_year").cast("int"), _null_str().alias("photo"), F.lit(True).alias("active"),
         F.lit(now).cast("timestamp_ntz").alias("created_at"), F.lit(now).cast("timestamp_ntz").alias("updated_at"))
     students = t.students.unionByName(new_rows)
     rejects = judged.where(~F.col("accepted")).select("seq", "reason")
@@ -202,10 +203,10 @@ def apply_account_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFram
                           max_id(t.accounts, "teacher_id"))
     acc = acc.join(teachers.select("user_id", "teacher_id"), "user_id", "left")
     ts = F.lit(now).cast("timestamp_ntz")
-    rows = acc.select("user_id", "name", "email", "role", "phone", NULL_STR.alias("photo"),
+    rows = acc.select("user_id", "name", "email", "role", "phone", _null_str().alias("photo"),
                       F.lit(True).alias("active"), F.lit(None).cast("timestamp_ntz").alias("last_login"),
-                      NULL_STR.alias("login_ip"), ts.alias("created_at"), ts.alias("updated_at"), "teacher_id",
-                      NULL_STR.alias("staff_no"), "specialty",
+                      _null_str().alias("login_ip"), ts.alias("created_at"), ts.alias("updated_at"), "teacher_id",
+                      _null_str().alias("staff_no"), "specialty",
                       F.when(F.col("has_profile"), ts.cast("date")).alias("joined_on"))
     rejects = judged.where(~F.col("accepted")).select("seq", "reason")
     audit = judged.where(F.col("accepted")).select(
