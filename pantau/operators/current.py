@@ -14,7 +14,9 @@ Both are one ``groupBy`` on the key with ``max_by``/``min_by`` over struct
 orderings: a single shuffle with map-side partial aggregation, no window sort.
 Because the reduction only picks extremes, it is idempotent: replaying any
 subset of the feed, in any order or batching, gives the same table, which is
-what makes the streaming merge safe to retry.
+what makes the streaming merge safe to retry. The ``*_state`` variants also
+keep the winning version's ordering key, so a stored current table can be
+merged again with newer versions.
 """
 
 from __future__ import annotations
@@ -33,15 +35,20 @@ ATTENDANCE_COLUMNS = ("attendance_id", "student_id", "class_id", "day", "status"
                       "created_at")
 
 
-def merge_scores(rows: DataFrame) -> DataFrame:
-    """Reduce score versions (or already-merged rows) to one row per key.
+def merge_score_state(rows: DataFrame) -> DataFrame:
+    """Reduce score versions to one row per key, keeping the winning version's id as ``latest_id``.
 
-    ``rows`` has the assessments columns and no NULL scores. The result has the
-    same columns, so it can be merged again with newer versions.
+    ``rows`` has the assessments columns and no NULL scores, and may itself be
+    the output of this function: the winner is ordered by (updated_at, score,
+    latest_id) and the first version by (created_at, assessment_id), so merging
+    a merged table with newer versions gives the same result as merging all
+    versions at once.
     """
+    if "latest_id" not in rows.columns:
+        rows = rows.withColumn("latest_id", F.col("assessment_id"))
     latest = F.max_by(
-        F.struct("teacher_id", "score", "note", "updated_at"),
-        F.struct("updated_at", "score", "assessment_id"),
+        F.struct("teacher_id", "score", "note", "updated_at", "latest_id"),
+        F.struct("updated_at", "score", "latest_id"),
     )
     first = F.min_by(F.struct("assessment_id", "created_at"), F.struct("created_at", "assessment_id"))
     return (rows.groupBy(*SCORE_KEY)
@@ -49,7 +56,13 @@ def merge_scores(rows: DataFrame) -> DataFrame:
             .select(F.col("_f.assessment_id").alias("assessment_id"), "student_id",
                     F.col("_l.teacher_id").alias("teacher_id"), "day", "aspect_id",
                     F.col("_l.score").alias("score"), F.col("_l.note").alias("note"),
-                    F.col("_f.created_at").alias("created_at"), F.col("_l.updated_at").alias("updated_at")))
+                    F.col("_f.created_at").alias("created_at"), F.col("_l.updated_at").alias("updated_at"),
+                    F.col("_l.latest_id").alias("latest_id")))
+
+
+def merge_scores(rows: DataFrame) -> DataFrame:
+    """Reduce score versions to the current score rows (the assessments columns)."""
+    return merge_score_state(rows).select(*SCORE_COLUMNS)
 
 
 def current_scores(assessments: DataFrame) -> DataFrame:
@@ -69,11 +82,17 @@ def attendance_rejects(attendance: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit("invalid_status")))
 
 
-def merge_attendance(rows: DataFrame) -> DataFrame:
-    """Reduce attendance versions with a valid canonical status to one row per key."""
+def merge_attendance_state(rows: DataFrame) -> DataFrame:
+    """Reduce attendance versions (valid canonical status) to one row per key.
+
+    The winning version's ordering key is kept as ``latest_created_at`` and
+    ``latest_id`` so that the output can be merged again with newer versions.
+    """
+    if "latest_id" not in rows.columns:
+        rows = rows.withColumn("latest_created_at", F.col("created_at")).withColumn("latest_id", F.col("attendance_id"))
     latest = F.max_by(
-        F.struct("class_id", "status", "remark", "recorded_by"),
-        F.struct("created_at", "attendance_id"),
+        F.struct("class_id", "status", "remark", "recorded_by", "latest_created_at", "latest_id"),
+        F.struct("latest_created_at", "latest_id"),
     )
     first = F.min_by(F.struct("attendance_id", "created_at"), F.struct("created_at", "attendance_id"))
     return (rows.groupBy(*ATTENDANCE_KEY)
@@ -81,7 +100,13 @@ def merge_attendance(rows: DataFrame) -> DataFrame:
             .select(F.col("_f.attendance_id").alias("attendance_id"), "student_id",
                     F.col("_l.class_id").alias("class_id"), "day", F.col("_l.status").alias("status"),
                     F.col("_l.remark").alias("remark"), F.col("_l.recorded_by").alias("recorded_by"),
-                    F.col("_f.created_at").alias("created_at")))
+                    F.col("_f.created_at").alias("created_at"),
+                    F.col("_l.latest_created_at").alias("latest_created_at"), F.col("_l.latest_id").alias("latest_id")))
+
+
+def merge_attendance(rows: DataFrame) -> DataFrame:
+    """Reduce attendance versions to the current attendance rows (the attendance columns)."""
+    return merge_attendance_state(rows).select(*ATTENDANCE_COLUMNS)
 
 
 def current_attendance(attendance: DataFrame) -> DataFrame:

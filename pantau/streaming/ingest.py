@@ -17,10 +17,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pantau.functions.periods import month_key
 from pantau.operators.current import (
-    ATTENDANCE_COLUMNS, SCORE_COLUMNS, merge_attendance, merge_scores, normalise_attendance,
+    ATTENDANCE_COLUMNS, SCORE_COLUMNS, merge_attendance_state, merge_score_state, normalise_attendance,
 )
 from pantau.session import require_checkpoint_dir
 from pantau.sources.schemas import SCHEMAS
@@ -31,15 +32,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return bool(fs.exists(p))
 
 
-def merge_into(spark: SparkSession, batch: DataFrame, path: str, merge, columns) -> None:
-    """Merge reduced rows into the month-partitioned table at ``path`` (created when absent)."""
-    reduced = merge(batch).withColumn("month", month_key("day"))
+def merge_into(spark: SparkSession, batch: DataFrame, path: str, merge) -> None:
+    """Merge a batch of versions into the month-partitioned table at ``path`` (created when absent).
+
+    ``merge`` is a state-keeping reduction whose output can be merged again.
+    """
+    reduced = merge(batch)
+    columns = reduced.columns
+    reduced = reduced.withColumn("month", month_key("day"))
     if _exists(spark, path):
         touched = reduced.select("month").distinct()
-        old = spark.read.parquet(path).join(touched, "month", "left_semi").select(*columns)
+        stored = StructType(list(reduced.schema.fields))
+        old = spark.read.schema(stored).parquet(path).join(touched, "month", "left_semi").select(*columns)
         merged = merge(old.unionByName(reduced.select(*columns))).withColumn("month", month_key("day"))
     else:
         merged = reduced
@@ -74,7 +81,7 @@ def start_score_stream(spark: SparkSession, source: str, out_path: str, checkpoi
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col("score").isNotNull()).select(*SCORE_COLUMNS)
-        merge_into(spark, rows, out_path, merge_scores, SCORE_COLUMNS)
+        merge_into(spark, rows, out_path, merge_score_state)
 
     writer = (_stream(spark, source, "assessments", files_per_batch).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
@@ -94,7 +101,7 @@ def start_attendance_stream(spark: SparkSession, source: str, out_path: str, rej
         # One folder per micro-batch, overwritten on replay, so rejects are recorded exactly once.
         (bad.withColumn("reason", F.lit("invalid_status")).write.mode("overwrite")
          .parquet(os.path.join(rejects_path, f"batch={epoch_id}")))
-        merge_into(spark, rows.where(F.col("status").isNotNull()), out_path, merge_attendance, ATTENDANCE_COLUMNS)
+        merge_into(spark, rows.where(F.col("status").isNotNull()), out_path, merge_attendance_state)
 
     writer = (_stream(spark, source, "attendance", files_per_batch).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
