@@ -29,7 +29,8 @@ def _ids(ids: DataFrame, name: str) -> DataFrame:
 def _remove(df: DataFrame, col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept rows, removed rows) of ``df`` by membership of ``col`` in ``ids``."""
     key = ids.select(F.col(ids.columns[0]).alias(col))
-    return df.join(key, col, "left_anti"), df.join(key, col, "left_semi")
+    return (df.join(key, col, "left_anti").select(*df.columns),
+            df.join(key, col, "left_semi").select(*df.columns))
 
 
 def _clear(df: DataFrame, col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +39,7 @@ def _clear(df: DataFrame, col: str, ids: DataFrame) -> tuple[DataFrame, DataFram
     j = df.join(key, df[col] == key["_hit_id"], "left")
     out = j.select(*[F.when(F.col("_hit"), F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
                      if c == col else F.col(c) for c in df.columns])
-    return out, df.join(key.withColumnRenamed("_hit_id", col), col, "left_semi")
+    return out, df.join(key.withColumnRenamed("_hit_id", col), col, "left_semi").select(*df.columns)
 
 
 def summary(spark, counts: list[tuple[str, DataFrame | None, DataFrame | None]]) -> DataFrame:

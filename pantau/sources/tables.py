@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantau.sources.schemas import SCHEMAS, TABLE_NAMES
+from pantau.sources.schemas import FACT_DAY_COLUMN, SCHEMAS, TABLE_NAMES
 
 
 class SchemaMismatch(ValueError):
@@ -37,10 +37,17 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table and check it against its declared schema."""
-    df = spark.read.parquet(table_path(folder, name))
-    check_schema(name, df)
-    return df
+    """Read one table with its declared schema after checking the files agree with it.
+
+    A fact table written partitioned by month carries the partition column
+    ``month`` as well; it is accepted and left out.
+    """
+    path = table_path(folder, name)
+    found = spark.read.parquet(path)
+    if name in FACT_DAY_COLUMN and found.columns[-1:] == ["month"]:
+        found = found.drop("month")
+    check_schema(name, found)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].fieldNames())
 
 
 class Tables:
