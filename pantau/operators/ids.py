@@ -30,9 +30,8 @@ def assign_ids(rows: DataFrame, order_col: str, id_col: str, start_after: DataFr
         Window.unboundedPreceding, -1))).alias("_before"))
     out = within.join(F.broadcast(offsets), "_part")
     if isinstance(start_after, DataFrame):
-        base = F.broadcast(start_after.select(F.coalesce(F.col(start_after.columns[0]), F.lit(0)).cast("long")
-                                              .alias("_base")).limit(1))
-        out = out.crossJoin(base)
+        current = start_after.select(F.max(F.col(start_after.columns[0]))).scalar()
+        out = out.withColumn("_base", F.coalesce(current, F.lit(0)).cast("long"))
     else:
         out = out.withColumn("_base", F.lit(int(start_after or 0)).cast("long"))
     return (out.withColumn(id_col, (F.col("_base") + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos"))

@@ -101,9 +101,10 @@ def alert_messages(streaks: DataFrame, t: Tables) -> DataFrame:
     hit = streaks.where((F.col("n") == 3) & (F.col("alphas") == 3)).select(
         "student_id", F.col("_latest.day").alias("day"), F.col("_latest.recorded_by").alias("sender_id"))
     names = t.students.select("student_id", "name")
-    # One row (the lowest principal id) or none; broadcasting a one-row aggregate is safe.
-    kepsek = F.broadcast(kepsek_recipient(t).withColumn("_k", F.lit(1)))
-    return (hit.join(names, "student_id", "left").withColumn("_k", F.lit(1)).join(kepsek, "_k")
+    # The lowest principal id, as a scalar subquery; without a principal no alert is raised.
+    recipient = kepsek_recipient(t).scalar()
+    return (hit.join(names, "student_id", "left").withColumn("recipient_id", recipient)
+            .where(F.col("recipient_id").isNotNull())
             .select("student_id", "day", "sender_id", "recipient_id", F.lit(ALERT_SUBJECT).alias("subject"),
                     F.format_string(ALERT_BODY, F.col("name")).alias("body")))
 

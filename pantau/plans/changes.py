@@ -397,11 +397,11 @@ def report_requests(t: Tables, reqs: DataFrame) -> DataFrame:
     st = t.students.where(F.col("active")).select("student_id", "class_id")
     per_class = st.where(F.col("class_id").isNotNull()).groupBy("class_id").agg(
         F.count(F.lit(1)).alias("_n"))
-    school = st.agg(F.count(F.lit(1)).alias("_sn"), F.countDistinct("class_id").alias("_sc"))
     names = t.school_classes.select("class_id", F.col("name").alias("_cname"))
-    # ``school`` is a one-row aggregate, joined to every request.
-    j = (reqs.join(per_class, "class_id", "left").join(names, "class_id", "left").withColumn("_k", F.lit(1))
-         .join(F.broadcast(school.withColumn("_k", F.lit(1))), "_k"))
+    # School-wide counts are scalar subqueries.
+    j = (reqs.join(per_class, "class_id", "left").join(names, "class_id", "left")
+         .withColumn("_sn", st.select(F.count(F.lit(1))).scalar())
+         .withColumn("_sc", st.select(F.countDistinct("class_id")).scalar()))
     has_class = F.col("class_id").isNotNull()
     title = F.concat(F.lit("Laporan "), F.col("kind"), F.lit(" "), F.col("period"),
                      F.when(has_class & F.col("_cname").isNotNull(), F.concat(F.lit(" - "), F.col("_cname")))

@@ -25,11 +25,10 @@ def _zero(c: str) -> F.Column:
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    """Combine single-row global aggregates side by side (each side is exactly one row)."""
-    out = frames[0].withColumn("_k", F.lit(1))
-    for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_k", F.lit(1))), "_k")
-    return out.drop("_k")
+    """One row holding the columns of several global aggregates, each a scalar subquery."""
+    spark = frames[0].sparkSession
+    cols = [f.select(c).scalar().alias(c) for f in frames for c in f.columns]
+    return spark.range(1).select(*cols)
 
 
 def thirty_day_means(t: Tables, as_of) -> DataFrame:

@@ -52,14 +52,14 @@ def plan_details(t: Tables) -> DataFrame:
     """Plans with student, class and teacher names, and goals with aspect names ordered by goal id."""
     plans = upgraded(t.plans)
     aspects = t.aspects.select("aspect_id", "name")
-    # The aspect lookup (a handful of rows) becomes a map so goals are named without exploding them.
-    names = F.broadcast(aspects.agg(F.map_from_entries(F.collect_list(F.struct("aspect_id", "name")))
-                                    .alias("_aspect_names")).withColumn("_k", F.lit(1)))
+    # The aspect lookup (a handful of rows) becomes a map, evaluated once as a scalar subquery,
+    # so goals are named without exploding them.
+    names = aspects.select(F.map_from_entries(F.collect_list(F.struct("aspect_id", "name")))).scalar()
     st = t.students.select("student_id", F.col("name").alias("student_name"), "class_id")
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
     teachers = teacher_accounts(t).select("teacher_id", "teacher_name")
     out = (plans.join(st, "student_id", "left").join(cls, "class_id", "left").join(teachers, "teacher_id", "left")
-           .withColumn("_k", F.lit(1)).join(names, "_k"))
+           .withColumn("_aspect_names", names))
     goals = F.transform(F.array_sort(F.coalesce(F.col("goals"), F.array().cast(t.plans.schema["goals"].dataType)),
                                      lambda a, b: F.when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1)
                                      .otherwise(0)),

@@ -138,10 +138,11 @@ def progress_trend(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     agg = sc.groupBy("student_id", "aspect_id").agg(
         F.sum(F.when(recent, F.col("score").cast("long"))).alias("rs"), F.count(F.when(recent, 1)).alias("rn"),
         F.sum(F.when(previous, F.col("score").cast("long"))).alias("ps"), F.count(F.when(previous, 1)).alias("pn"))
-    # Every student is paired with each active aspect; aspects is a fixed lookup of five rows.
-    aspects = F.broadcast(t.aspects.where(F.col("active"))
-                          .select("aspect_id", F.col("name").alias("aspect_name"), "code", F.lit(1).alias("_k")))
-    grid = t.students.select("student_id", F.lit(1).alias("_k")).join(aspects, "_k").drop("_k")
+    # Every student is paired with each active aspect: the aspect lookup (a handful of rows) is
+    # evaluated once as a scalar subquery and exploded per student, with no join.
+    active = t.aspects.where(F.col("active")).select(F.collect_list(F.struct(
+        "aspect_id", F.col("name").alias("aspect_name"), "code")).alias("a")).scalar()
+    grid = t.students.select("student_id", F.explode(active).alias("_a")).select("student_id", "_a.*")
     out = grid.join(agg, ["student_id", "aspect_id"], "left").select(
         "student_id", "aspect_id", "aspect_name", "code",
         round_ratio("rs", "rn", 1).alias("recent"), round_ratio("ps", "pn", 1).alias("previous"))

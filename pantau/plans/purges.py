@@ -46,14 +46,10 @@ def summary(spark, counts: list[tuple[str, DataFrame | None, DataFrame | None]])
     """One row per table with removed and cleared row counts (0 where none)."""
     rows = []
     for table, removed, cleared in counts:
-        r = removed.agg(F.count(F.lit(1)).alias("removed")) if removed is not None else None
-        c = cleared.agg(F.count(F.lit(1)).alias("cleared")) if cleared is not None else None
-        if r is None:
-            r = spark.range(1).select(F.lit(0).cast("long").alias("removed"))
-        if c is None:
-            c = spark.range(1).select(F.lit(0).cast("long").alias("cleared"))
-        rows.append(r.withColumn("_k", F.lit(1)).join(c.withColumn("_k", F.lit(1)), "_k")
-                    .select(F.lit(table).alias("table"), F.col("removed").cast("long"), F.col("cleared").cast("long")))
+        r = removed.select(F.count(F.lit(1))).scalar() if removed is not None else F.lit(0)
+        c = cleared.select(F.count(F.lit(1))).scalar() if cleared is not None else F.lit(0)
+        rows.append(spark.range(1).select(F.lit(table).alias("table"), r.cast("long").alias("removed"),
+                                          c.cast("long").alias("cleared")))
     return reduce(DataFrame.unionByName, rows)
 
 

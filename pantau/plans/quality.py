@@ -178,10 +178,11 @@ def validated(t: Tables, table: str, violations: DataFrame) -> DataFrame:
 @job
 def load_school_tables(t: Tables) -> DataFrame:
     """Per table: rows read and rows after removing exact repeats (the schema is checked on read)."""
-    counts = [t.table(name).agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("row_count"))
-              .join(t.table(name).distinct().agg(F.count(F.lit(1)).alias("distinct_row_count"))
-                    .withColumn("table", F.lit(name)), "table")
-              for name in TABLE_NAMES]
+    counts = [t.spark.range(1).select(
+        F.lit(name).alias("table"),
+        t.table(name).select(F.count(F.lit(1))).scalar().cast("long").alias("row_count"),
+        t.table(name).distinct().select(F.count(F.lit(1))).scalar().cast("long").alias("distinct_row_count"))
+        for name in TABLE_NAMES]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -45,10 +45,9 @@ def student_profiles(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
                   .select("student_id", "aspect_id", mean_rounded("s", "n").alias("mean")))
     mean_maps = per_aspect.groupBy("student_id").agg(
         F.map_from_entries(F.collect_list(F.struct("aspect_id", "mean"))).alias("means"))
-    # The aspect list is a lookup of a handful of rows, aggregated to one row and broadcast.
-    ordered = F.broadcast(t.aspects.agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("weight")).alias("w"), "aspect_id", "name", "code"))).alias("aspect_list"))
-        .withColumn("_k", F.lit(1)))
+    # The aspect list is a lookup of a handful of rows, evaluated once as a scalar subquery.
+    ordered = t.aspects.select(F.array_sort(F.collect_list(F.struct(
+        (-F.col("weight")).alias("w"), "aspect_id", "name", "code"))).alias("aspect_list")).scalar()
     aspects_col = F.transform(F.col("aspect_list"), lambda x: F.struct(
         x["aspect_id"].alias("aspect_id"), x["name"].alias("name"), x["code"].alias("code"),
         F.try_element_at(F.coalesce(F.col("means"), F.create_map().cast("map<bigint,bigint>")),
@@ -60,7 +59,7 @@ def student_profiles(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
            .join(primary_guardian(t), "student_id", "left")
            .join(mean_maps, "student_id", "left")
            .join(counts, "student_id", "left")
-           .withColumn("_k", F.lit(1)).join(ordered, "_k"))
+           .withColumn("aspect_list", ordered))
     att_items = F.array(*[F.struct(F.lit(s).alias("status"), F.coalesce(F.col(s.lower()), F.lit(0))
                                    .cast("long").alias("count")) for s in STATUSES])
     return out.select("student_id", "name", "class_name", "school_year", "level_name", "guardian_name",

@@ -76,11 +76,11 @@ def start_alert_stream(spark: SparkSession, tables_folder: str, feed: str, alert
     require_checkpoint_dir(spark)
     t = load_tables(spark, tables_folder)
     names = t.students.select("student_id", "name")
-    kepsek = kepsek_recipient(t)
+    recipient = kepsek_recipient(t)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        msgs = (batch.join(names, "student_id", "left").withColumn("_k", F.lit(1))
-                .join(F.broadcast(kepsek.withColumn("_k", F.lit(1))), "_k")
+        msgs = (batch.join(names, "student_id", "left").withColumn("recipient_id", recipient.scalar())
+                .where(F.col("recipient_id").isNotNull())
                 .select("student_id", "day", "sender_id", "recipient_id", F.lit(ALERT_SUBJECT).alias("subject"),
                         F.format_string(ALERT_BODY, F.col("name")).alias("body")))
         msgs.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch={epoch_id}"))
