@@ -151,3 +151,23 @@ def monthly_attendance_trend(t: Tables) -> DataFrame:
     return agg.join(cls, "class_id", "left").select(
         "class_id", "month", "class_name", "records", "students", *STATUS_COLUMNS,
         percent_rounded("hadir", "records", 1).alias("pct_present"))
+
+
+def write_attendance_with_alerts(t: Tables, folder: str, now) -> tuple[str, DataFrame]:
+    """Apply the attendance feed as one submission and publish the results together.
+
+    Writes the merged attendance (partitioned by month) and the messages table
+    with one alert message appended per alerted (student, day) under a new
+    version folder of ``folder``, marked published last. Returns the version
+    folder and the rejected feed rows with their reason.
+    """
+    from pantau.plans.submissions import append_alert_messages
+    from pantau.sources.sinks import publish_tables
+
+    merged = facts.attendance(t)
+    alerts = attendance_ingest_with_alerts.frame(t)
+    messages = append_alert_messages(t.messages, alerts, now)
+    version = publish_tables(t.spark, {"attendance": merged, "messages": messages,
+                                       "absence_alert_log": alerts.select("student_id", "day")},
+                             folder, fact_days={"attendance": "day"})
+    return version, attendance_rejects(t.attendance)

@@ -273,3 +273,39 @@ def latest_notes(t: Tables, k: int = 5) -> DataFrame:
 def current_assessments(t: Tables) -> DataFrame:
     """The current score table: one row per student, day and aspect, last write winning."""
     return facts.full_scores(t)
+
+
+def score_quarantine(t: Tables) -> DataFrame:
+    """Raw score rows whose aspect or student does not exist, with the reason."""
+    raw = t.assessments
+    known_aspect = t.aspects.select("aspect_id").distinct().withColumn("_aspect_ok", F.lit(True))
+    known_student = t.students.select("student_id").distinct().withColumn("_student_ok", F.lit(True))
+    j = raw.join(known_aspect, "aspect_id", "left").join(known_student, "student_id", "left")
+    reason = (F.when(F.col("_aspect_ok").isNull(), F.lit("unknown_aspect"))
+              .when(F.col("_student_ok").isNull(), F.lit("unknown_student")))
+    return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+
+
+def write_current_assessments(t: Tables, path: str, quarantine_path: str) -> tuple[str, str]:
+    """Write the merged score table (partitioned by month) to a new location, quarantining orphan rows."""
+    from pantau.operators.current import current_scores
+    from pantau.sources.sinks import write_by_month
+
+    bad = score_quarantine(t)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
+    clean = t.assessments.join(bad.select("assessment_id", "student_id", "day", "aspect_id").distinct(),
+                               ["assessment_id", "student_id", "day", "aspect_id"], "left_anti")
+    write_by_month(current_scores(clean), path)
+    return path, quarantine_path
+
+
+def write_student_recap(t: Tables, path: str, json_path: str | None = None, month: int = DEFAULT_MONTH,
+                        year: int = DEFAULT_YEAR) -> str:
+    """Write the monthly recap partitioned by class, and optionally export it as nested JSON per class."""
+    from pantau.sources.sinks import export_nested_json, write_partitioned
+
+    recap = student_recap_rows(t, month, year)
+    write_partitioned(recap, path, "class_id")
+    if json_path:
+        export_nested_json(recap, json_path, "class_id", items="students")
+    return path

@@ -53,3 +53,21 @@ def test_violations_find_planted_faults(spark, small_dir):
     assert ("assessments", "foreign_key", "aspect_id") in v
     assert ("assessments", "range", "score") in v
     assert ("students", "unique", "student_no") in v
+
+
+def test_fact_and_recap_writers(spark, odd_dir, scratch_dir):
+    from pantau.plans import attendance, progress
+
+    t = load_tables(spark, odd_dir)
+    cur, quarantine = progress.write_current_assessments(t, os.path.join(scratch_dir, "cur"),
+                                                         os.path.join(scratch_dir, "quarantine"))
+    assert spark.read.parquet(cur).count() <= progress.current_assessments(t).count()
+    recap = progress.write_student_recap(t, os.path.join(scratch_dir, "recap"), os.path.join(scratch_dir, "json"))
+    assert spark.read.parquet(recap).count() == progress.student_recap(t).count()
+    nested = spark.read.json(os.path.join(scratch_dir, "json"))
+    assert nested.select(F.sum(F.size("students"))).first()[0] == progress.student_recap(t).count()
+    version, rejects = attendance.write_attendance_with_alerts(t, os.path.join(scratch_dir, "pub"), "2025-03-31")
+    assert os.path.exists(os.path.join(version, "_PUBLISHED"))
+    msgs = spark.read.parquet(os.path.join(version, "messages.parquet"))
+    assert msgs.count() == t.messages.count() + attendance.absence_alerts(t).count()
+    assert rejects.count() >= 0
