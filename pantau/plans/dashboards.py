@@ -188,3 +188,87 @@ def guardian_children(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     return links.join(per_student, "student_id").select(
         "user_id", "student_id", "relationship", "name", "student_no", "class_id", "class_name", "mean_score",
         child_band("mean_score").alias("band"), _zero("hadir"), _zero("total_days"), "today_status")
+
+
+def _nested(df: DataFrame, key: str, name: str, order: list[str] | None = None) -> DataFrame:
+    """Per ``key``: the rows of ``df`` (without the key) as an array column ``name``, sorted by ``order``."""
+    cols = [c for c in df.columns if c != key]
+    order = order or []
+    items = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order])
+    return df.groupBy(key).agg(F.array_sort(F.collect_list(items)).alias(name))
+
+
+@job
+def role_dashboards(t: Tables, as_of=DEFAULT_AS_OF, viewers=None) -> DataFrame:
+    """One nested dashboard row per active account, holding the parts its role sees.
+
+    Administrator: the overview and the 20 newest audit events. Principal: the
+    school indicators, the status distribution and class scores. Teacher: class
+    progress, students needing attention, input progress, to-do rows and the
+    newest notifications. Guardian: each child's summary, the first child's
+    latest notes and the newest notifications (empty lists without a child).
+    School-wide parts are scalar subqueries; per-viewer parts are aggregated
+    by viewer and joined on it, so every part comes from the same tables.
+    """
+    from pantau.plans.activity import audit_trail
+    from pantau.plans.access import first_children
+    from pantau.plans.messaging import guardian_notifications, teacher_notifications
+    from pantau.plans.progress import latest_notes
+
+    acc = t.accounts.where(F.col("active"))
+    if viewers is not None:
+        acc = acc.where(F.col("user_id").isin([int(v) for v in viewers]))
+    acc = acc.select(F.col("user_id").alias("viewer_id"), "role", "teacher_id")
+
+    overview = admin_overview.frame(t)
+    recent = audit_trail.frame(t, limit=20)
+    admin = F.struct(overview.select(F.struct(*overview.columns)).scalar().alias("overview"),
+                     recent.select(F.sort_array(F.collect_list(F.struct(
+                         "created_at", "id", "user_name", "role", "action", "detail")), asc=False)).scalar()
+                     .alias("recent_activity"))
+    kpis = school_kpis.frame(t, as_of=as_of)
+    dist = status_distribution.frame(t, as_of=as_of)
+    scores = class_scores.frame(t, as_of=as_of)
+    principal = F.struct(kpis.select(F.struct(*kpis.columns)).scalar().alias("kpis"),
+                         dist.select(F.collect_list(F.struct(*dist.columns))).scalar().alias("status_distribution"),
+                         scores.select(F.array_sort(F.collect_list(F.struct("class_name", "class_id", "mean_score"))))
+                         .scalar().alias("class_scores"))
+
+    classes = _nested(teacher_class_progress.frame(t, as_of=as_of), "teacher_id", "classes", ["class_name"])
+    risk = _nested(at_risk_students.frame(t, as_of=as_of, k=5), "teacher_id", "at_risk", ["student_id"])
+    progress = (teacher_input_progress.frame(t, as_of=as_of)
+                .select("teacher_id", F.struct("total_students", "scored_today", "unread").alias("input_progress")))
+    tasks = _nested(teacher_pending_tasks.frame(t, as_of=as_of).drop("user_id"), "teacher_id", "tasks", ["kind"])
+    t_notes = _nested(teacher_notifications.frame(t), "user_id", "notifications", ["rank"]).withColumnRenamed(
+        "user_id", "viewer_id")
+
+    children = _nested(guardian_children.frame(t, as_of=as_of), "user_id", "children", ["student_id"])
+    first = first_children(t).select("user_id", F.col("student_id").alias("_first_child"))
+    notes = latest_notes.frame(t, k=5)
+    child_notes = (first.join(notes.withColumnRenamed("student_id", "_first_child"), "_first_child")
+                   .drop("_first_child"))
+    child_notes = _nested(child_notes, "user_id", "first_child_notes", ["rank"])
+    g_notes = _nested(guardian_notifications.frame(t), "user_id", "notifications", ["rank"]).withColumnRenamed(
+        "notifications", "g_notifications")
+
+    out = (acc.join(classes, "teacher_id", "left").join(risk, "teacher_id", "left")
+           .join(progress, "teacher_id", "left").join(tasks, "teacher_id", "left")
+           .join(t_notes, "viewer_id", "left")
+           .join(children.withColumnRenamed("user_id", "viewer_id"), "viewer_id", "left")
+           .join(child_notes.withColumnRenamed("user_id", "viewer_id"), "viewer_id", "left")
+           .join(g_notes.withColumnRenamed("user_id", "viewer_id"), "viewer_id", "left"))
+
+    def arr(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.array().cast(out.schema[c].dataType))
+
+    teacher = F.struct(arr("classes").alias("classes"), arr("at_risk").alias("at_risk"),
+                       F.col("input_progress"), arr("tasks").alias("tasks"),
+                       arr("notifications").alias("notifications"))
+    guardian = F.struct(arr("children").alias("children"), arr("first_child_notes").alias("first_child_notes"),
+                        arr("g_notifications").alias("notifications"))
+    role = F.col("role")
+    return out.select("viewer_id", "role",
+                      F.when(role == "admin", admin).alias("admin"),
+                      F.when(role == "kepsek", principal).alias("principal"),
+                      F.when(role == "guru", teacher).alias("teacher"),
+                      F.when(role == "wali", guardian).alias("guardian"))
