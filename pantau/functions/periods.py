@@ -86,3 +86,66 @@ def months_back(as_of, months: int) -> dt.date:
 def month_key(day: Column | str) -> Column:
     d = F.col(day) if isinstance(day, str) else day
     return F.date_format(d, "yyyy-MM")
+
+
+class Period:
+    """A set of days: a half-open date range, optionally also limited to one month number.
+
+    It yields a predicate on the ``day`` column and, for fact tables stored
+    partitioned by 'yyyy-MM' month, a predicate on that partition column, so
+    the scan skips whole partitions as well as row groups.
+    """
+
+    def __init__(self, start: dt.date | None = None, end: dt.date | None = None,
+                 month_number: int | None = None):
+        self.start, self.end, self.month_number = start, end, month_number
+
+    def __repr__(self) -> str:
+        return f"Period({self.start}, {self.end}, {self.month_number})"
+
+    def day_predicate(self, day: str = "day") -> Column:
+        d = F.col(day)
+        cond = F.lit(True)
+        if self.start is not None:
+            cond = cond & (d >= F.lit(self.start))
+        if self.end is not None:
+            cond = cond & (d < F.lit(self.end))
+        if self.month_number is not None:
+            cond = cond & (F.month(d) == F.lit(self.month_number))
+        return cond
+
+    def month_predicate(self, month: str = "month") -> Column:
+        m = F.col(month)
+        cond = F.lit(True)
+        if self.start is not None:
+            cond = cond & (m >= F.lit(self.start.strftime("%Y-%m")))
+        if self.end is not None:
+            last = self.end - dt.timedelta(days=1)
+            cond = cond & (m <= F.lit(last.strftime("%Y-%m")))
+        if self.month_number is not None:
+            cond = cond & (F.substring(m, 6, 2) == F.lit(f"{self.month_number:02d}"))
+        return cond
+
+
+def month_period(month: int, year: int) -> Period:
+    start, end = month_bounds(month, year)
+    return Period(start, end)
+
+
+def since_period(as_of, days: int) -> Period:
+    """``day >= as_of - days`` with no upper bound."""
+    return Period(as_date(as_of) - dt.timedelta(days=days), None)
+
+
+def day_period(day) -> Period:
+    d = as_date(day)
+    return Period(d, d + dt.timedelta(days=1))
+
+
+def range_period(first, last) -> Period:
+    """Days from ``first`` to ``last`` inclusive."""
+    return Period(as_date(first), as_date(last) + dt.timedelta(days=1))
+
+
+def month_any_year_period(month: int) -> Period:
+    return Period(None, None, int(month))

@@ -19,25 +19,30 @@ from pantau.sources.tables import Tables
 ASPECT_CODES = ("kognitif", "sosial", "motorik", "komunikasi", "bina_diri")
 
 
-def scores(t: Tables) -> DataFrame:
-    """Current scores without note text: student_id, day, aspect_id, teacher_id, score."""
+def scores(t: Tables, period=None) -> DataFrame:
+    """Current scores without note text: student_id, day, aspect_id, teacher_id, score.
+
+    ``period`` limits the days; since the day is part of the key, filtering the
+    raw versions first gives the same rows and lets the scan prune.
+    """
     def build(tables: Tables) -> DataFrame:
-        raw = tables.assessments.where(F.col("score").isNotNull())
+        raw = tables.fact("assessments", period).where(F.col("score").isNotNull())
         latest = F.max_by(F.struct("teacher_id", "score"), F.struct("updated_at", "score", "assessment_id"))
         return (raw.groupBy("student_id", "day", "aspect_id").agg(latest.alias("_l"))
                 .select("student_id", "day", "aspect_id", F.col("_l.teacher_id").alias("teacher_id"),
                         F.col("_l.score").alias("score")))
-    return t.derived("scores", build)
+    return t.derived(f"scores:{period!r}", build)
 
 
-def full_scores(t: Tables) -> DataFrame:
+def full_scores(t: Tables, period=None) -> DataFrame:
     """Current scores with every column of the assessments table."""
-    return t.derived("full_scores", lambda tables: current_scores(tables.assessments))
+    return t.derived(f"full_scores:{period!r}", lambda tables: current_scores(tables.fact("assessments", period)))
 
 
-def attendance(t: Tables) -> DataFrame:
+def attendance(t: Tables, period=None) -> DataFrame:
     """Current attendance with canonical statuses."""
-    return t.derived("attendance", lambda tables: current_attendance(tables.attendance))
+    return t.derived(f"attendance:{period!r}",
+                     lambda tables: current_attendance(tables.fact("attendance", period)))
 
 
 def scores_with_code(t: Tables, sc: DataFrame | None = None) -> DataFrame:

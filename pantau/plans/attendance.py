@@ -6,10 +6,12 @@ status normalised, last write winning).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantau.functions.periods import DEFAULT_MONTH, DEFAULT_YEAR, in_month, month_key
+from pantau.functions.periods import DEFAULT_MONTH, DEFAULT_YEAR, Period, month_key, month_period
 from pantau.functions.rounding import percent_rounded
 from pantau.operators import facts
 from pantau.operators.current import attendance_rejects
@@ -53,12 +55,12 @@ def attendance_summary(t: Tables, month: int | None = None, year: int | None = N
     ``month`` and ``year`` filter independently (a month number in any year, a
     year in any month). Students without records get 0 days and NULL counts.
     """
-    att = facts.attendance(t)
-    if month is not None:
-        att = att.where(F.month("day") == F.lit(int(month)))
-    if year is not None:
-        att = att.where((F.col("day") >= F.lit(f"{int(year)}-01-01").cast("date"))
-                        & (F.col("day") < F.lit(f"{int(year) + 1}-01-01").cast("date")))
+    period = None
+    if month is not None or year is not None:
+        period = Period(dt.date(int(year), 1, 1) if year is not None else None,
+                        dt.date(int(year) + 1, 1, 1) if year is not None else None,
+                        int(month) if month is not None else None)
+    att = facts.attendance(t, period)
     agg = att.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("total_days"),
         *[F.count(F.when(F.col("status") == s.capitalize(), 1)).alias(s) for s in STATUS_COLUMNS],
@@ -73,7 +75,7 @@ def attendance_summary(t: Tables, month: int | None = None, year: int | None = N
 @job
 def monthly_attendance(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per active student with a class: zero-filled status counts in one month."""
-    counts = facts.status_counts(facts.attendance(t).where(in_month("day", month, year)))
+    counts = facts.status_counts(facts.attendance(t, month_period(month, year)))
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "name", "class_id")
     out = st.join(cls, "class_id", "left").join(counts, "student_id", "left")

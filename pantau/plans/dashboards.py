@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantau.functions.bands import SCHOOL_BANDS, child_band, school_band
-from pantau.functions.periods import DEFAULT_AS_OF, as_date, in_month, same_month_any_year, since
+from pantau.functions.periods import (
+    DEFAULT_AS_OF, as_date, day_period, month_any_year_period, month_period, since_period,
+)
 from pantau.functions.rounding import mean_rounded, percent_rounded
 from pantau.operators import facts
 from pantau.operators.lookups import active_students, class_sizes
@@ -33,7 +35,7 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 def thirty_day_means(t: Tables, as_of) -> DataFrame:
     """Per student with scores: sum and count of current scores over the last 30 days."""
-    return (facts.scores(t).where(since("day", as_of, 30)).groupBy("student_id")
+    return (facts.scores(t, since_period(as_of, 30)).groupBy("student_id")
             .agg(F.sum(F.col("score").cast("long")).alias("s"), F.count(F.lit(1)).alias("n")))
 
 
@@ -56,9 +58,9 @@ def school_kpis(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     st = t.students.agg(F.count(F.when(F.col("active"), 1)).alias("students"))
     te = t.accounts.where(F.col("teacher_id").isNotNull() & F.col("active")).agg(
         F.count(F.lit(1)).alias("teachers"), F.count(F.when(F.col("specialty") == "Terapis", 1)).alias("therapists"))
-    att = facts.attendance(t).where(in_month("day", a.month, a.year)).agg(
+    att = facts.attendance(t, month_period(a.month, a.year)).agg(
         F.count(F.when(F.col("status") == "Hadir", 1)).alias("h"), F.count(F.lit(1)).alias("r"))
-    sc = facts.scores(t).where(since("day", a, 30)).agg(
+    sc = facts.scores(t, since_period(a, 30)).agg(
         F.sum(F.col("score").cast("long")).alias("s"), F.count(F.lit(1)).alias("n"))
     out = _one_row(st, te, att, sc)
     return out.select(F.col("students").cast("long"), F.col("teachers").cast("long"),
@@ -93,7 +95,7 @@ def teacher_class_progress(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per teacher and active assigned class: active students and how many this teacher scored today."""
     a = as_date(as_of)
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "class_id")
-    scored = (facts.scores(t).where(F.col("day") == F.lit(a)).select("teacher_id", "student_id").distinct()
+    scored = (facts.scores(t, day_period(a)).select("teacher_id", "student_id").distinct()
               .join(st, "student_id").groupBy("teacher_id", "class_id")
               .agg(F.count(F.lit(1)).alias("scored_today")))
     cls = t.school_classes.where(F.col("active")).select("class_id", F.col("name").alias("class_name"))
@@ -118,7 +120,7 @@ def at_risk_students(t: Tables, as_of=DEFAULT_AS_OF, k: int | None = 5) -> DataF
     if k is not None:
         w = Window.partitionBy("teacher_id").orderBy("student_id")
         cand = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= int(k)).drop("_rn")
-    hadir = (facts.attendance(t).where(same_month_any_year("day", a.month) & (F.col("status") == "Hadir"))
+    hadir = (facts.attendance(t, month_any_year_period(a.month)).where(F.col("status") == "Hadir")
              .groupBy("student_id").agg(F.count(F.lit(1)).alias("hadir")))
     return (cand.join(cls, "class_id", "left").join(hadir, "student_id", "left")
             .select("teacher_id", "student_id", "student_no", "name", "special_need", "class_id", "class_name",
@@ -132,7 +134,7 @@ def teacher_input_progress(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "class_id")
     mine = (t.class_teachers.select("teacher_id", "class_id").distinct().join(st, "class_id")
             .select("teacher_id", "student_id").distinct())
-    today = facts.scores(t).where(F.col("day") == F.lit(a)).select("student_id").distinct().withColumn(
+    today = facts.scores(t, day_period(a)).select("student_id").distinct().withColumn(
         "_scored", F.lit(1))
     per_teacher = mine.join(today, "student_id", "left").groupBy("teacher_id").agg(
         F.count(F.lit(1)).alias("total_students"), F.count("_scored").alias("scored_today"))
@@ -177,10 +179,9 @@ def guardian_children(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     a = as_date(as_of)
     links = t.guardianships.select("user_id", "student_id", "relationship").distinct()
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
-    att = facts.attendance(t)
-    month_counts = att.where(same_month_any_year("day", a.month)).groupBy("student_id").agg(
+    month_counts = facts.attendance(t, month_any_year_period(a.month)).groupBy("student_id").agg(
         F.count(F.when(F.col("status") == "Hadir", 1)).alias("hadir"), F.count(F.lit(1)).alias("total_days"))
-    today = att.where(F.col("day") == F.lit(a)).select("student_id", F.col("status").alias("today_status"))
+    today = facts.attendance(t, day_period(a)).select("student_id", F.col("status").alias("today_status"))
     per_student = (t.students.select("student_id", "name", "student_no", "class_id")
                    .join(cls, "class_id", "left").join(thirty_day_means(t, a), "student_id", "left")
                    .join(month_counts, "student_id", "left").join(today, "student_id", "left")

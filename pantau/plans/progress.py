@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pantau.functions.bands import aspect_band, class_band_exact
 from pantau.functions.periods import (
-    DEFAULT_AS_OF, DEFAULT_MONTH, DEFAULT_YEAR, as_date, between_days, in_month, month_key, months_back,
-    same_month_any_year, school_year_bounds, since,
+    DEFAULT_AS_OF, DEFAULT_MONTH, DEFAULT_YEAR, Period, as_date, between_days, month_any_year_period, month_key,
+    month_period, months_back, range_period, school_year_bounds, since, since_period,
 )
 from pantau.functions.rounding import mean_rounded, percent_rounded, round_ratio
 from pantau.operators import facts
@@ -33,9 +33,9 @@ def _aspect_names(t: Tables) -> DataFrame:
 
 def monthly_student_aggregates(t: Tables, month: int, year: int) -> DataFrame:
     """Per student: month's score sums per aspect code and status counts (absent when no rows)."""
-    sc = facts.scores_with_code(t, facts.scores(t).where(in_month("day", month, year)))
+    sc = facts.scores_with_code(t, facts.scores(t, month_period(month, year)))
     means = facts.aspect_sums(sc)
-    att = facts.status_counts(facts.attendance(t).where(in_month("day", month, year)))
+    att = facts.status_counts(facts.attendance(t, month_period(month, year)))
     return means.join(att, "student_id", "full")
 
 
@@ -82,7 +82,7 @@ def class_narrative(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_Y
     A student's cognitive mean counts as 0 when missing. The class reads
     'peningkatan' when the plain mean of those values is at least 70.
     """
-    sc = facts.scores_with_code(t, facts.scores(t).where(in_month("day", month, year)))
+    sc = facts.scores_with_code(t, facts.scores(t, month_period(month, year)))
     kog = facts.aspect_sums(sc).select("student_id", mean_rounded("kognitif_sum", "kognitif_n").alias("k"))
     st = (active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "class_id")
           .join(kog, "student_id", "left").withColumn("k", F.coalesce("k", F.lit(0)).cast("long")))
@@ -104,10 +104,8 @@ def class_narrative(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_Y
 @job
 def assessment_history(t: Tables, school_year: str | None = None) -> DataFrame:
     """Every current score with aspect and teacher names, optionally within one school year."""
-    sc = facts.full_scores(t)
-    if school_year:
-        start, end = school_year_bounds(school_year)
-        sc = sc.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
+    period = range_period(*school_year_bounds(school_year)) if school_year else None
+    sc = facts.full_scores(t, period)
     names = teacher_accounts(t).select("teacher_id", "teacher_name")
     return (sc.join(_aspect_names(t), "aspect_id", "left").join(names, "teacher_id", "left")
             .select("assessment_id", "student_id", "day", "aspect_id", "aspect_name", "score", "note",
@@ -119,7 +117,7 @@ def monthly_progress(t: Tables, as_of=DEFAULT_AS_OF, months: int = 5) -> DataFra
     """Per student, month and aspect: mean score to one place since ``months`` calendar months ago."""
     months = max(1, min(12, int(months)))
     start = months_back(as_of, months)
-    sc = facts.scores(t).where(F.col("day") >= F.lit(start))
+    sc = facts.scores(t, Period(start, None))
     agg = (sc.groupBy("student_id", month_key("day").alias("month_key"), "aspect_id")
            .agg(F.sum(F.col("score").cast("long")).alias("s"), F.count(F.lit(1)).alias("n"),
                 F.min("day").alias("any_day")))
@@ -132,7 +130,7 @@ def monthly_progress(t: Tables, as_of=DEFAULT_AS_OF, months: int = 5) -> DataFra
 def progress_trend(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per student and active aspect: last-30-day mean against the 30 days before, with a trend label."""
     a = as_date(as_of)
-    sc = facts.scores(t).where(F.col("day") >= F.lit(a - dt.timedelta(days=60)))
+    sc = facts.scores(t, since_period(a, 60))
     recent = since("day", a, 30)
     previous = between_days("day", a, 60, 30)
     agg = sc.groupBy("student_id", "aspect_id").agg(
@@ -156,9 +154,9 @@ def progress_trend(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def class_progress_recap(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per active student with a class: 30-day aspect means and overall mean, and this month's counts in any year."""
     a = as_date(as_of)
-    sc = facts.scores_with_code(t, facts.scores(t).where(since("day", a, 30)))
+    sc = facts.scores_with_code(t, facts.scores(t, since_period(a, 30)))
     means = facts.aspect_sums(sc)
-    att = facts.status_counts(facts.attendance(t).where(same_month_any_year("day", a.month)))
+    att = facts.status_counts(facts.attendance(t, month_any_year_period(a.month)))
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "name", "class_id")
     out = st.join(means, "student_id", "left").join(att, "student_id", "left")
     return out.select("student_id", "name", "class_id",
@@ -180,9 +178,9 @@ def school_recap(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """
     a = as_date(as_of)
     codes = ASPECT_CODES[:4]
-    sc = facts.scores_with_code(t, facts.scores(t).where(since("day", a, 30)))
+    sc = facts.scores_with_code(t, facts.scores(t, since_period(a, 30)))
     means = facts.aspect_sums(sc)
-    att = facts.status_counts(facts.attendance(t).where(same_month_any_year("day", a.month)))
+    att = facts.status_counts(facts.attendance(t, month_any_year_period(a.month)))
     st = (active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "class_id")
           .join(means, "student_id", "left").join(att, "student_id", "left"))
     w = F.greatest(F.coalesce(F.col("records"), F.lit(0)), F.lit(1))
@@ -245,7 +243,7 @@ def daily_input_coverage(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.count(F.lit(1)).alias("active_students"))
     grid = sizes.select("class_id", "active_students",
                         F.explode(F.array(*[F.lit(d) for d in weekdays])).alias("day"))
-    scored_keys = (facts.scores(t).where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(a)))
+    scored_keys = (facts.scores(t, range_period(start, a))
                    .select("student_id", "day").distinct())
     scored = (scored_keys.join(st, "student_id").groupBy("class_id", "day")
               .agg(F.count(F.lit(1)).alias("scored")))

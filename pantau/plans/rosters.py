@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantau.functions.bands import teacher_band_exact
-from pantau.functions.periods import DEFAULT_AS_OF, DEFAULT_MONTH, DEFAULT_YEAR, as_date, in_month, since
+from pantau.functions.periods import (
+    DEFAULT_AS_OF, DEFAULT_MONTH, DEFAULT_YEAR, as_date, day_period, month_period, since_period,
+)
 from pantau.functions.rounding import mean_rounded, percent_rounded
 from pantau.functions.text import joined_sorted_distinct
 from pantau.operators import facts
@@ -24,7 +26,7 @@ def _zero(c: str) -> F.Column:
 @job
 def student_roster(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every student with class, primary guardian and unexcused absences over the last 30 days."""
-    alpha = (facts.attendance(t).where(since("day", as_of, 30) & (F.col("status") == "Alpha"))
+    alpha = (facts.attendance(t, since_period(as_of, 30)).where(F.col("status") == "Alpha")
              .groupBy("student_id").agg(F.count(F.lit(1)).alias("alpha_30")))
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"), "school_year")
     out = (t.students.select("student_id", "student_no", "name", "class_id", "active")
@@ -39,7 +41,7 @@ def student_roster(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def student_profiles(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Detail page of every student: class, guardian contact, this month's mean per aspect and status counts."""
     a = as_date(as_of)
-    month_scores = facts.scores(t).where(in_month("day", a.month, a.year))
+    month_scores = facts.scores(t, month_period(a.month, a.year))
     per_aspect = (month_scores.groupBy("student_id", "aspect_id")
                   .agg(F.sum(F.col("score").cast("long")).alias("s"), F.count(F.lit(1)).alias("n"))
                   .select("student_id", "aspect_id", mean_rounded("s", "n").alias("mean")))
@@ -52,7 +54,7 @@ def student_profiles(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         x["aspect_id"].alias("aspect_id"), x["name"].alias("name"), x["code"].alias("code"),
         F.try_element_at(F.coalesce(F.col("means"), F.create_map().cast("map<bigint,bigint>")),
                          x["aspect_id"]).alias("mean")))
-    counts = facts.status_counts(facts.attendance(t).where(in_month("day", a.month, a.year)))
+    counts = facts.status_counts(facts.attendance(t, month_period(a.month, a.year)))
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"), "school_year", "level_name")
     out = (t.students.select("student_id", "name", "class_id")
            .join(cls, "class_id", "left")
@@ -138,7 +140,7 @@ def _teacher_students(t: Tables, active_only: bool) -> DataFrame:
 def teacher_workload(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per teacher: assigned classes, today's score entries and students in those classes."""
     a = as_date(as_of)
-    entries = (facts.scores(t).where(F.col("day") == F.lit(a)).groupBy("teacher_id")
+    entries = (facts.scores(t, day_period(a)).groupBy("teacher_id")
                .agg(F.count(F.lit(1)).alias("entries_today")))
     students = _teacher_students(t, active_only=False).groupBy("teacher_id").agg(
         F.count(F.lit(1)).alias("student_count"))
@@ -161,7 +163,7 @@ def teacher_classes(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     a = as_date(as_of)
     cls = t.school_classes.where(F.col("active")).select("class_id", F.col("name").alias("class_name"),
                                                           "level_name", "school_year")
-    today = (facts.scores(t).where(F.col("day") == F.lit(a)).select("teacher_id", "student_id")
+    today = (facts.scores(t, day_period(a)).select("teacher_id", "student_id")
              .join(t.students.select("student_id", "class_id"), "student_id")
              .groupBy("teacher_id", "class_id").agg(F.count(F.lit(1)).alias("entries_today")))
     users = teacher_accounts(t).select("teacher_id", F.col("teacher_user_id").alias("recipient_id"))
@@ -177,7 +179,7 @@ def teacher_classes(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 @job
 def teacher_performance(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_YEAR) -> DataFrame:
     """Monthly entries per teacher against a quota of five per active student in their classes, with a band."""
-    entries = (facts.scores(t).where(in_month("day", month, year)).groupBy("teacher_id")
+    entries = (facts.scores(t, month_period(month, year)).groupBy("teacher_id")
                .agg(F.count(F.lit(1)).alias("entries"), F.max("day").alias("last_entry")))
     students = _teacher_students(t, active_only=True).groupBy("teacher_id").agg(
         F.count(F.lit(1)).alias("students"))

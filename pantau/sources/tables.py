@@ -50,6 +50,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].fieldNames())
 
 
+def read_partitioned_fact(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A fact table stored partitioned by month, with its ``month`` column; None when not so stored."""
+    path = table_path(folder, name)
+    found = spark.read.parquet(path)
+    if found.columns[-1:] != ["month"]:
+        return None
+    return found.select(*SCHEMAS[name].fieldNames(), "month")
+
+
 class Tables:
     """The school tables of one snapshot, read lazily and checked on first use.
 
@@ -87,6 +96,25 @@ class Tables:
             raise AttributeError(name)
         return self.table(name)
 
+    def fact(self, name: str, period=None) -> DataFrame:
+        """Rows of a fact table within ``period`` (a :class:`pantau.functions.periods.Period`).
+
+        When the table is stored partitioned by month, the period also becomes
+        a predicate on the partition column, so whole months are pruned.
+        """
+        df = self.table(name)
+        if period is None:
+            return df
+        if self.folder is not None and name in FACT_DAY_COLUMN:
+            key = f"_partitioned:{name}"
+            if key not in self._derived:
+                self._derived[key] = read_partitioned_fact(self.spark, self.folder, name)
+            parted = self._derived[key]
+            if parted is not None:
+                return (parted.where(period.month_predicate()).where(period.day_predicate(FACT_DAY_COLUMN[name]))
+                        .select(*SCHEMAS[name].fieldNames()))
+        return df.where(period.day_predicate(FACT_DAY_COLUMN[name]))
+
     def derived(self, key: str, build) -> DataFrame:
         """Memoise a frame derived from these tables under ``key``."""
         if key not in self._derived:

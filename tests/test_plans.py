@@ -41,3 +41,18 @@ def test_month_filter_reaches_the_scan(spark, small_dir):
     text = plan_text(progress.student_recap(load_tables(spark, small_dir), month=3, year=2025))
     assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day,2025-03-01), LessThan(day,2025-04-01)" in text \
         or ("GreaterThanOrEqual(day,2025-03-01)" in text and "LessThan(day,2025-04-01)" in text)
+
+
+def test_month_partitions_are_pruned(spark, small_dir, scratch_dir):
+    import os
+
+    from pantau.plans import progress, quality
+    from tests.oracle import assert_same_rows
+
+    copies = os.path.join(scratch_dir, "copies")
+    quality.write_typed_copies(load_tables(spark, small_dir), copies)
+    df = progress.student_recap(load_tables(spark, copies), month=3, year=2025)
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(month" in text and "(month#" in text
+    with open(os.path.join(os.path.dirname(__file__), "..", "pantau", "plans", "sql", "student_recap.sql")) as fh:
+        assert_same_rows(df, small_dir, fh.read())
