@@ -16,6 +16,7 @@ from pantau.functions.rounding import percent_rounded
 from pantau.operators import facts
 from pantau.operators.current import attendance_rejects
 from pantau.operators.lookups import active_students, kepsek_recipient
+from pantau.operators.sequence import runs_within_key
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
 
@@ -132,14 +133,9 @@ def attendance_ingest_with_alerts(t: Tables) -> DataFrame:
 def absence_streaks(t: Tables) -> DataFrame:
     """Per student: records, longest run of consecutive Alpha records, the run open at the latest record."""
     att = facts.attendance(t).select("student_id", "day", (F.col("status") == "Alpha").alias("a"))
-    w = Window.partitionBy("student_id").orderBy("day")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (att.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_last_break", F.max(F.when(~F.col("a"), F.col("_rn")).otherwise(F.lit(0))).over(running))
-            .withColumn("_run", F.when(F.col("a"), F.col("_rn") - F.col("_last_break")).otherwise(F.lit(0))))
-    return runs.groupBy("student_id").agg(
-        F.count(F.lit(1)).alias("records"), F.max("_run").cast("long").alias("longest_alpha_run"),
-        F.max_by("_run", "day").cast("long").alias("open_alpha_run"), F.max("day").alias("last_day"))
+    runs = runs_within_key(att, "student_id", "day", "a")
+    return runs.select("student_id", F.col("rows").alias("records"), F.col("longest_run").alias("longest_alpha_run"),
+                       F.col("open_run").alias("open_alpha_run"), F.col("last").alias("last_day"))
 
 
 @job

@@ -17,6 +17,7 @@ from pantau.functions.periods import DEFAULT_AS_OF, DEFAULT_NOW, as_date, as_tim
 from pantau.functions.rounding import percent_rounded
 from pantau.functions.text import joined_sorted_distinct
 from pantau.operators.pairs import default_buckets
+from pantau.operators.sequence import number_within_key
 from pantau.plans.access import first_children, teacher_guardian_links
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
@@ -68,9 +69,10 @@ def message_threads(t: Tables) -> DataFrame:
     m = t.messages.select("message_id", "sender_id", "recipient_id", "body", "is_read", "created_at",
                           F.least("sender_id", "recipient_id").alias("user_a"),
                           F.greatest("sender_id", "recipient_id").alias("user_b"))
-    w = Window.partitionBy("user_a", "user_b").orderBy("created_at", "message_id")
+    # Positions are numbered over range partitions, so a pair with a huge thread spans several tasks.
+    numbered = number_within_key(m, ["user_a", "user_b"], ["created_at", "message_id"], "position", "message_id")
     senders = t.accounts.select(F.col("user_id").alias("sender_id"), F.col("name").alias("sender_name"))
-    return (m.withColumn("position", F.row_number().over(w).cast("long")).join(senders, "sender_id", "left")
+    return (numbered.join(senders, "sender_id", "left")
             .select("user_a", "user_b", "position", "message_id", "sender_id", "sender_name", "body", "is_read",
                     "created_at"))
 
