@@ -44,7 +44,7 @@ def role_rank(role) -> Column:
 
 def joined_sorted_distinct(values: Column, sep: str = ", ") -> Column:
     """Aggregate: distinct non-NULL strings in binary order joined by ``sep``; NULL if none."""
-    arr = F.array_sort(F.array_distinct(F.collect_list(values)))
+    arr = F.array_sort(F.collect_set(values))
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
 
 

@@ -207,7 +207,8 @@ def school_recap(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def score_corrections(t: Tables) -> DataFrame:
     """Keys whose score was submitted in two or more versions, with first and current scores."""
     raw = t.assessments.where(F.col("score").isNotNull())
-    versions = F.array_distinct(F.collect_list(F.struct("updated_at", "score")))
+    # A set, so repeated copies of a version collapse already in the map-side partial aggregate.
+    versions = F.collect_set(F.struct("updated_at", "score"))
     agg = (raw.groupBy("student_id", "day", "aspect_id").agg(versions.alias("v"))
            .where(F.size("v") >= 2))
     first, last = F.array_min("v"), F.array_max("v")
