@@ -23,6 +23,10 @@ def _col(c) -> Column:
 
 
 def aspect_band(rounded_mean) -> Column:
+    if isinstance(rounded_mean, str):
+        m = f"`{rounded_mean}`"
+        return F.expr(f"CASE WHEN {m} IS NULL THEN '-' WHEN {m} >= 80 THEN '{ASPECT_BANDS[0]}' "
+                      f"WHEN {m} >= 60 THEN '{ASPECT_BANDS[1]}' ELSE '{ASPECT_BANDS[2]}' END")
     m = _col(rounded_mean)
     return (F.when(m.isNull(), F.lit("-")).when(m >= 80, ASPECT_BANDS[0])
             .when(m >= 60, ASPECT_BANDS[1]).otherwise(ASPECT_BANDS[2]))

@@ -16,12 +16,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_ratio(n: str, d: str, places: int) -> str:
+    """The rounding as one SQL expression over two integer-valued SQL operands."""
+    scale = 10 ** places
+    x = f"(abs(CAST({n} AS BIGINT)) * {2 * scale} + abs(CAST({d} AS BIGINT)))"
+    y = f"(abs(CAST({d} AS BIGINT)) * 2)"
+    q = f"CAST(({x} - pmod({x}, {y})) / {y} AS BIGINT)"
+    signed = f"CAST({q} * signum(CAST({n} AS BIGINT)) * signum(CAST({d} AS BIGINT)) AS BIGINT)"
+    body = signed if places == 0 else f"CAST({signed} / {float(scale)} AS DOUBLE)"
+    return f"CASE WHEN CAST({d} AS BIGINT) = 0 THEN NULL ELSE {body} END"
+
+
 def round_ratio(numerator, denominator, places: int = 0) -> Column:
     """``numerator / denominator`` rounded half away from zero.
 
     Returns a long at 0 places and a double with ``places`` decimals otherwise.
-    Both inputs are integer-valued columns; the denominator may be 0 or NULL.
+    Both inputs are integer-valued columns (names or Columns); the
+    denominator may be 0 or NULL, which gives NULL.
     """
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(_sql_ratio(f"`{numerator}`", f"`{denominator}`", places))
     n = _col(numerator).cast("long")
     d = F.nullif(_col(denominator).cast("long"), F.lit(0))
     scale = 10 ** places
@@ -44,4 +58,6 @@ def mean_rounded(total, count, places: int = 0) -> Column:
 
 def percent_rounded(part, whole, places: int = 0) -> Column:
     """``100 * part / whole`` rounded half away from zero."""
+    if isinstance(part, str) and isinstance(whole, str):
+        return F.expr(_sql_ratio(f"(CAST(`{part}` AS BIGINT) * 100)", f"`{whole}`", places))
     return round_ratio(_col(part).cast("long") * 100, whole, places)

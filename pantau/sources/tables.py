@@ -36,24 +36,43 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema after checking the files agree with it.
+# Scans already checked in this process, keyed by session, path and the files' modification time.
+_CHECKED: dict[tuple[str, str, int], DataFrame] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The checked scan of one table, with the ``month`` partition column when stored by month.
 
-    A fact table written partitioned by month carries the partition column
-    ``month`` as well; it is accepted and left out.
+    The file footer's schema must equal the declared one (a fact table may
+    add the partition column ``month``). One check per table and file
+    version is done per process; later calls reuse the checked scan.
     """
     path = table_path(folder, name)
-    found = spark.read.parquet(path)
-    if name in FACT_DAY_COLUMN and found.columns[-1:] == ["month"]:
-        found = found.drop("month")
-    check_schema(name, found)
-    return spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].fieldNames())
+    key = (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path,
+           _modified(spark, path))
+    if key not in _CHECKED:
+        found = spark.read.parquet(path)
+        body = found.drop("month") if name in FACT_DAY_COLUMN and found.columns[-1:] == ["month"] else found
+        check_schema(name, body)
+        _CHECKED[key] = found
+    return _CHECKED[key]
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table in its declared schema after checking the files agree with it."""
+    return scan_table(spark, folder, name).select(*SCHEMAS[name].fieldNames())
 
 
 def read_partitioned_fact(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """A fact table stored partitioned by month, with its ``month`` column; None when not so stored."""
-    path = table_path(folder, name)
-    found = spark.read.parquet(path)
+    found = scan_table(spark, folder, name)
     if found.columns[-1:] != ["month"]:
         return None
     return found.select(*SCHEMAS[name].fieldNames(), "month")
