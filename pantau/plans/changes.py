@@ -436,3 +436,40 @@ def delete_by_id(table: DataFrame, id_col: str, ids: DataFrame, reject_unknown:
     if not reject_unknown:
         rejects = rejects.where(F.lit(False))
     return kept, rejects
+
+
+# ---------------------------------------------------------------- account edits and single reads
+
+def account_edits(accounts: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply account edits: per account the latest non-empty name, phone, active flag and email win.
+
+    ``edits`` has seq, user_id, name, phone, active, email (any may be NULL,
+    which keeps the stored value). A new email is refused when another
+    account holds it, compared trimmed and ignoring case. Returns the new
+    accounts table and the refused edits with a reason.
+    """
+    fields = ["name", "phone", "active", "email"]
+    latest = edits.groupBy("user_id").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull() & (F.col(c).cast("string") != ""), F.col("seq"))).alias(f"_{c}")
+        for c in fields])
+    holders = accounts.select(F.lower(F.trim("email")).alias("_key"), F.col("user_id").alias("_holder"))
+    judged = latest.join(holders, F.lower(F.trim(F.col("_email"))) == holders._key, "left")
+    taken = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("user_id"))
+    refused = judged.where(taken).select("user_id", F.lit("email_taken").alias("reason")).distinct()
+    ok = judged.withColumn("_email", F.when(taken, F.lit(None).cast("string")).otherwise(F.col("_email"))) \
+        .drop("_key", "_holder").dropDuplicates(["user_id"])
+    j = accounts.join(ok, "user_id", "left")
+    out = j.select(*[F.coalesce(F.col(f"_{c}"), F.col(c)).cast(accounts.schema[c].dataType).alias(c)
+                     if c in fields else F.col(c) for c in accounts.columns])
+    return out, refused
+
+
+def mark_read_by_id(messages: DataFrame, requests: DataFrame, now) -> DataFrame:
+    """Stamp single messages read at ``now``, by id, when the reader is the recipient (even if read before)."""
+    req = requests.select(F.col("message_id"), F.col("reader_id").alias("recipient_id")).distinct() \
+        .withColumn("_req", F.lit(True))
+    j = messages.join(req, ["message_id", "recipient_id"], "left")
+    stamp = F.col("_req").isNotNull()
+    return j.select(*[F.when(stamp, F.lit(True)).otherwise(F.col("is_read")).alias("is_read") if c == "is_read"
+                      else F.when(stamp, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("read_at")).alias("read_at")
+                      if c == "read_at" else F.col(c) for c in messages.columns])

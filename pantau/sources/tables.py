@@ -155,3 +155,27 @@ class Tables:
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Open the school tables stored under ``folder``."""
     return Tables(spark, folder)
+
+
+def upgrade_layout(df: DataFrame, name: str) -> DataFrame:
+    """Bring a table in an older layout to the declared one.
+
+    Columns the declared schema has and the frame lacks are added as NULL;
+    columns are put in declared order and cast to their declared types. Plans
+    fold the legacy targets into the new ones before the legacy columns go.
+    """
+    if name == "plans":
+        from pantau.plans.learning_plans import upgraded
+
+        df = upgraded(df)
+    from pyspark.sql import functions as F
+
+    cols = []
+    for field in SCHEMAS[name].fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if name == "plans":
+        cols = [c for c, f in zip(cols, SCHEMAS[name].fields) if f.name not in ("target_social", "target_behavior")]
+    return df.select(*cols)

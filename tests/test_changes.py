@@ -117,3 +117,31 @@ def test_new_ids_continue_from_max(spark):
     out = assign_ids(rows, "seq", "new_id", 41, partitions=5)
     got = sorted((r.seq, r.new_id) for r in out.collect())
     assert got == [(i, 42 + i) for i in range(1000)]
+
+
+def test_account_edits_refuse_taken_email(spark):
+    acc = frame(spark, "accounts", [account(1, "admin", email="a@school.test"), account(2, "guru", email="b@school.test")])
+    edits = spark.createDataFrame([(1, 2, "Guru Baru", None, None, " A@School.test"), (2, 2, "", "0812", False, None)],
+                                  "seq long, user_id long, name string, phone string, active boolean, email string")
+    out, refused = changes.account_edits(acc, edits)
+    row = out.where(F.col("user_id") == 2).first()
+    assert (row.name, row.phone, row.active, row.email) == ("Guru Baru", "0812", False, "b@school.test")
+    assert [r.reason for r in refused.collect()] == ["email_taken"]
+    assert out.count() == 2
+
+
+def test_mark_read_by_id_only_for_the_recipient(spark):
+    msgs = frame(spark, "messages", [dict(message_id=1, sender_id=5, recipient_id=6, body="x", is_read=True),
+                                     dict(message_id=2, sender_id=5, recipient_id=6, body="y", is_read=False)])
+    req = spark.createDataFrame([(1, 6), (2, 7)], "message_id long, reader_id long")
+    out = {r.message_id: (r.is_read, r.read_at) for r in changes.mark_read_by_id(msgs, req, NOW).collect()}
+    assert out == {1: (True, NOW), 2: (False, None)}
+
+
+def test_layout_upgrade_adds_missing_columns(spark, small_dir):
+    from pantau.sources.tables import upgrade_layout
+
+    old = spark.read.parquet(f"{small_dir}/students.parquet").drop("photo", "updated_at")
+    new = upgrade_layout(old, "students")
+    assert new.columns == [f.name for f in frame(spark, "students", []).schema.fields]
+    assert new.where(F.col("photo").isNotNull()).count() == 0
