@@ -130,3 +130,65 @@ def attendance_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
                                 os.path.join(run, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(out).select(*ATTENDANCE_COLUMNS)
+
+
+def start_submission_stream(spark: SparkSession, tables_folder: str, source: str, kind: str, out_path: str,
+                            checkpoint: str, alerts_path: str | None = None, files_per_batch: int | None = None,
+                            available_now: bool = True) -> StreamingQuery:
+    """Apply nested daily submissions arriving as JSON files to a stored current fact table.
+
+    Each file line is one submission: ``submission_id``, ``actor_id`` and the
+    form ``body`` (a JSON object). ``kind`` is 'scores' or 'attendance'. Every
+    micro-batch is flattened, validated and merged by key into the month
+    partitions it touches of the current table at ``out_path`` (seeded from
+    ``tables_folder`` on the first batch). Attendance batches also write the
+    alerts they raise, one folder per batch that a replay overwrites, and never
+    alert a (student, day) that an earlier batch alerted.
+    """
+    from pantau.plans import submissions
+    from pantau.sources.tables import load_tables
+
+    require_checkpoint_dir(spark)
+    if kind not in ("scores", "attendance"):
+        raise ValueError(f"unknown submission kind {kind!r}")
+    t = load_tables(spark, tables_folder)
+    table = "assessments" if kind == "scores" else "attendance"
+    columns = list(SCORE_COLUMNS if kind == "scores" else ATTENDANCE_COLUMNS)
+    schema = "submission_id BIGINT, actor_id BIGINT, body STRING"
+
+    def current() -> DataFrame:
+        if _exists(spark, out_path):
+            return spark.read.parquet(out_path).select(*columns)
+        from pantau.operators.current import current_attendance, current_scores
+
+        return current_scores(t.assessments) if kind == "scores" else current_attendance(t.attendance)
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        items, _ = submissions.flatten_submissions(batch, kind)
+        now = F.current_timestamp().cast("timestamp_ntz")
+        cur = current().checkpoint(eager=True)
+        if kind == "scores":
+            merged, _ = submissions.upsert_assessments(t, cur, items, now)
+        else:
+            sent = None
+            if alerts_path and _exists(spark, alerts_path):
+                sent = spark.read.parquet(alerts_path).select("student_id", "day")
+            merged, alerts, _ = submissions.upsert_attendance(t, cur, items, now, sent_alerts=sent)
+            if alerts_path:
+                alerts = alerts.checkpoint(eager=True)
+                alerts.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch={epoch_id}"))
+        # The first batch writes the seeded table whole; later ones rewrite only the months they changed.
+        new = merged.withColumn("month", month_key("day"))
+        if _exists(spark, out_path):
+            touched = items.select(F.date_format(F.col("tanggal").cast("date"), "yyyy-MM").alias("month")).distinct()
+            new = new.join(touched, "month", "left_semi")
+        new = new.checkpoint(eager=True)
+        (new.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(out_path))
+
+    reader = spark.readStream.schema(schema).format("json")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    writer = reader.load(source).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
