@@ -126,10 +126,12 @@ def violation_frames(t: Tables) -> list[DataFrame]:
     parts: list[DataFrame] = [_row_rules(t, table) for table in TABLE_NAMES]
     for table in TABLE_NAMES:
         df, rid = t.table(table), _first(t, table)
+        # Rows sharing an id differ when their 64-bit row hashes differ; min and max of a long keep this a
+        # hash aggregate with map-side combining, whatever the width of the rows.
         if table == "assessments":
-            key = F.struct("student_id", "day", "aspect_id")
+            key = F.xxhash64("student_id", "day", "aspect_id")
         else:
-            key = F.struct(*[F.col(c) for c in df.columns])
+            key = F.xxhash64(*[F.col(c) for c in df.columns])
         differing = (df.where(F.col(rid).isNotNull()).groupBy(rid)
                      .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi")).where(F.col("_lo") != F.col("_hi")))
         parts.append(_rows(differing, table, "duplicate_id", rid, rid))
