@@ -109,7 +109,7 @@ def guardian_assignments(t: Tables, changes: DataFrame, existing: DataFrame | No
     out = judged.join(last, "student_id", "left")
     return out.select(
         "seq", "student_id", "user_id", "accepted",
-        F.when(F.col("accepted"), F.coalesce(blank_to_null("relationship"), F.lit("Wali"))).alias("relationship"),
+        F.when(F.col("accepted"), F.coalesce(F.col("relationship"), F.lit("Wali"))).alias("relationship"),
         F.when(F.col("accepted"), F.col("seq") == F.col("_last")).alias("is_primary"))
 
 
