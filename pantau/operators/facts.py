@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantau.functions.rounding import mean_rounded
+from pantau.functions.text import canonical_status
 from pantau.operators.current import current_attendance, current_scores, merge_scores
 from pantau.sources.schemas import STATUSES
 from pantau.sources.tables import Tables
@@ -45,6 +46,20 @@ def attendance(t: Tables, period=None) -> DataFrame:
                      lambda tables: current_attendance(tables.fact("attendance", period)))
 
 
+def statuses(t: Tables, period=None) -> DataFrame:
+    """Current attendance status only: student_id, day, status (for reports that count statuses).
+
+    Reads four columns instead of the whole row; remarks can be long text.
+    """
+    def build(tables: Tables) -> DataFrame:
+        raw = tables.fact("attendance", period).select(
+            "student_id", "day", "created_at", "attendance_id", canonical_status("status").alias("status"))
+        latest = F.max_by(F.col("status"), F.struct("created_at", "attendance_id"))
+        return (raw.where(F.col("status").isNotNull()).groupBy("student_id", "day")
+                .agg(latest.alias("status")))
+    return t.derived(f"statuses:{period!r}", build)
+
+
 def scores_with_code(t: Tables, sc: DataFrame | None = None) -> DataFrame:
     """Current scores tagged with their aspect code (aspects is a fixed lookup of five rows)."""
     sc = scores(t) if sc is None else sc
@@ -80,5 +95,5 @@ def zero_fill(df: DataFrame, columns) -> DataFrame:
     return df.fillna(0, subset=list(columns))
 
 
-__all__ = ["ASPECT_CODES", "scores", "full_scores", "attendance", "scores_with_code", "aspect_sums",
+__all__ = ["ASPECT_CODES", "scores", "full_scores", "attendance", "statuses", "scores_with_code", "aspect_sums",
            "rounded_means", "status_counts", "zero_fill", "merge_scores"]

@@ -76,7 +76,7 @@ def attendance_summary(t: Tables, month: int | None = None, year: int | None = N
 @job
 def monthly_attendance(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per active student with a class: zero-filled status counts in one month."""
-    counts = facts.status_counts(facts.attendance(t, month_period(month, year)))
+    counts = facts.status_counts(facts.statuses(t, month_period(month, year)))
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "name", "class_id")
     out = st.join(cls, "class_id", "left").join(counts, "student_id", "left")
@@ -132,7 +132,7 @@ def attendance_ingest_with_alerts(t: Tables) -> DataFrame:
 @job
 def absence_streaks(t: Tables) -> DataFrame:
     """Per student: records, longest run of consecutive Alpha records, the run open at the latest record."""
-    att = facts.attendance(t).select("student_id", "day", (F.col("status") == "Alpha").alias("a"))
+    att = facts.statuses(t).select("student_id", "day", (F.col("status") == "Alpha").alias("a"))
     runs = runs_within_key(att, "student_id", "day", "a")
     return runs.select("student_id", F.col("rows").alias("records"), F.col("longest_run").alias("longest_alpha_run"),
                        F.col("open_run").alias("open_alpha_run"), F.col("last").alias("last_day"))

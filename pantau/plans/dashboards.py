@@ -58,7 +58,7 @@ def school_kpis(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     st = t.students.agg(F.count(F.when(F.col("active"), 1)).alias("students"))
     te = t.accounts.where(F.col("teacher_id").isNotNull() & F.col("active")).agg(
         F.count(F.lit(1)).alias("teachers"), F.count(F.when(F.col("specialty") == "Terapis", 1)).alias("therapists"))
-    att = facts.attendance(t, month_period(a.month, a.year)).agg(
+    att = facts.statuses(t, month_period(a.month, a.year)).agg(
         F.count(F.when(F.col("status") == "Hadir", 1)).alias("h"), F.count(F.lit(1)).alias("r"))
     sc = facts.scores(t, since_period(a, 30)).agg(
         F.sum(F.col("score").cast("long")).alias("s"), F.count(F.lit(1)).alias("n"))
@@ -120,7 +120,7 @@ def at_risk_students(t: Tables, as_of=DEFAULT_AS_OF, k: int | None = 5) -> DataF
     if k is not None:
         w = Window.partitionBy("teacher_id").orderBy("student_id")
         cand = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= int(k)).drop("_rn")
-    hadir = (facts.attendance(t, month_any_year_period(a.month)).where(F.col("status") == "Hadir")
+    hadir = (facts.statuses(t, month_any_year_period(a.month)).where(F.col("status") == "Hadir")
              .groupBy("student_id").agg(F.count(F.lit(1)).alias("hadir")))
     return (cand.join(cls, "class_id", "left").join(hadir, "student_id", "left")
             .select("teacher_id", "student_id", "student_no", "name", "special_need", "class_id", "class_name",
@@ -179,9 +179,9 @@ def guardian_children(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     a = as_date(as_of)
     links = t.guardianships.select("user_id", "student_id", "relationship").distinct()
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
-    month_counts = facts.attendance(t, month_any_year_period(a.month)).groupBy("student_id").agg(
+    month_counts = facts.statuses(t, month_any_year_period(a.month)).groupBy("student_id").agg(
         F.count(F.when(F.col("status") == "Hadir", 1)).alias("hadir"), F.count(F.lit(1)).alias("total_days"))
-    today = facts.attendance(t, day_period(a)).select("student_id", F.col("status").alias("today_status"))
+    today = facts.statuses(t, day_period(a)).select("student_id", F.col("status").alias("today_status"))
     per_student = (t.students.select("student_id", "name", "student_no", "class_id")
                    .join(cls, "class_id", "left").join(thirty_day_means(t, a), "student_id", "left")
                    .join(month_counts, "student_id", "left").join(today, "student_id", "left")

@@ -35,7 +35,7 @@ def monthly_student_aggregates(t: Tables, month: int, year: int) -> DataFrame:
     """Per student: month's score sums per aspect code and status counts (absent when no rows)."""
     sc = facts.scores_with_code(t, facts.scores(t, month_period(month, year)))
     means = facts.aspect_sums(sc)
-    att = facts.status_counts(facts.attendance(t, month_period(month, year)))
+    att = facts.status_counts(facts.statuses(t, month_period(month, year)))
     return means.join(att, "student_id", "full")
 
 
@@ -156,7 +156,7 @@ def class_progress_recap(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     a = as_date(as_of)
     sc = facts.scores_with_code(t, facts.scores(t, since_period(a, 30)))
     means = facts.aspect_sums(sc)
-    att = facts.status_counts(facts.attendance(t, month_any_year_period(a.month)))
+    att = facts.status_counts(facts.statuses(t, month_any_year_period(a.month)))
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "name", "class_id")
     out = st.join(means, "student_id", "left").join(att, "student_id", "left")
     return out.select("student_id", "name", "class_id",
@@ -180,7 +180,7 @@ def school_recap(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     codes = ASPECT_CODES[:4]
     sc = facts.scores_with_code(t, facts.scores(t, since_period(a, 30)))
     means = facts.aspect_sums(sc)
-    att = facts.status_counts(facts.attendance(t, month_any_year_period(a.month)))
+    att = facts.status_counts(facts.statuses(t, month_any_year_period(a.month)))
     st = (active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "class_id")
           .join(means, "student_id", "left").join(att, "student_id", "left"))
     w = F.greatest(F.coalesce(F.col("records"), F.lit(0)), F.lit(1))

@@ -26,7 +26,7 @@ def _zero(c: str) -> F.Column:
 @job
 def student_roster(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every student with class, primary guardian and unexcused absences over the last 30 days."""
-    alpha = (facts.attendance(t, since_period(as_of, 30)).where(F.col("status") == "Alpha")
+    alpha = (facts.statuses(t, since_period(as_of, 30)).where(F.col("status") == "Alpha")
              .groupBy("student_id").agg(F.count(F.lit(1)).alias("alpha_30")))
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"), "school_year")
     out = (t.students.select("student_id", "student_no", "name", "class_id", "active")
@@ -54,7 +54,7 @@ def student_profiles(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         x["aspect_id"].alias("aspect_id"), x["name"].alias("name"), x["code"].alias("code"),
         F.try_element_at(F.coalesce(F.col("means"), F.create_map().cast("map<bigint,bigint>")),
                          x["aspect_id"]).alias("mean")))
-    counts = facts.status_counts(facts.attendance(t, month_period(a.month, a.year)))
+    counts = facts.status_counts(facts.statuses(t, month_period(a.month, a.year)))
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"), "school_year", "level_name")
     out = (t.students.select("student_id", "name", "class_id")
            .join(cls, "class_id", "left")
