@@ -20,7 +20,7 @@ from pantau.functions.periods import (
 from pantau.functions.rounding import mean_rounded, percent_rounded, round_ratio
 from pantau.operators import facts
 from pantau.operators.facts import ASPECT_CODES
-from pantau.operators.lookups import active_students, class_names, teacher_accounts
+from pantau.operators.lookups import active_students, teacher_accounts
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pantau.plans import changes
-from tests.frames import D, account, frame, student, tables
+from tests.frames import D, account, frame, tables
 
 NOW = dt.datetime(2025, 3, 31, 12, 0, 0)
 
