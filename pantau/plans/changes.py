@@ -473,3 +473,34 @@ def mark_read_by_id(messages: DataFrame, requests: DataFrame, now) -> DataFrame:
     return j.select(*[F.when(stamp, F.lit(True)).otherwise(F.col("is_read")).alias("is_read") if c == "is_read"
                       else F.when(stamp, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("read_at")).alias("read_at")
                       if c == "read_at" else F.col(c) for c in messages.columns])
+
+
+# ---------------------------------------------------------------- appending accepted requests
+
+def apply_message_requests(t: Tables, reqs: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """Messages with the accepted requests appended (unread, new ids), and the rejects with a reason."""
+    judged = message_requests(t, reqs)
+    ok = assign_ids(judged.where(F.col("accepted")), "seq", "message_id", max_id(t.messages, "message_id"))
+    rows = ok.select("message_id", "sender_id", "recipient_id", "student_id", "subject", "body",
+                     F.lit(False).alias("is_read"), F.lit(None).cast("timestamp_ntz").alias("read_at"),
+                     F.lit(now).cast("timestamp_ntz").alias("created_at"))
+    rejects = judged.where(~F.col("accepted")).select("seq", "reason")
+    return t.messages.unionByName(rows), rejects
+
+
+def apply_announcement_requests(t: Tables, reqs: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """Announcements with the accepted requests appended (no receipts yet), and the rejects."""
+    judged = announcement_requests(t, reqs).join(reqs.select("seq", "sender_id", "title", "body"), "seq")
+    ok = assign_ids(judged.where(F.col("accepted")), "seq", "announcement_id",
+                    max_id(t.announcements, "announcement_id"))
+    read_type = t.announcements.schema["reads"].dataType
+    rows = ok.select("announcement_id", "sender_id", "title", "body", "target_role", "class_id", "status",
+                     F.lit(now).cast("timestamp_ntz").alias("created_at"), F.array().cast(read_type).alias("reads"))
+    rejects = judged.where(~F.col("accepted")).select("seq", "reason")
+    return t.announcements.unionByName(rows), rejects
+
+
+def report_audit_rows(reports: DataFrame, actor: int) -> DataFrame:
+    """One audit row per registered report."""
+    return reports.select(F.lit(actor).cast("long").alias("user_id"), F.lit("Generate Laporan").alias("action"),
+                          F.concat(F.lit("Generate laporan: "), F.col("title")).alias("detail"))

@@ -145,3 +145,20 @@ def test_layout_upgrade_adds_missing_columns(spark, small_dir):
     new = upgrade_layout(old, "students")
     assert new.columns == [f.name for f in frame(spark, "students", []).schema.fields]
     assert new.where(F.col("photo").isNotNull()).count() == 0
+
+
+def test_accepted_messages_and_announcements_are_appended(spark, small_dir):
+    from pantau import load_tables
+
+    t = load_tables(spark, small_dir)
+    reqs = t.messages.select(F.col("message_id").alias("seq"), "sender_id", "recipient_id", "student_id",
+                             "subject", "body")
+    msgs, rejects = changes.apply_message_requests(t, reqs, NOW)
+    accepted = changes.message_requests(t, reqs).where(F.col("accepted")).count()
+    assert msgs.count() == t.messages.count() + accepted
+    assert rejects.count() == t.messages.count() - accepted
+    assert msgs.select("message_id").distinct().count() == msgs.count()
+    areqs = t.announcements.select(F.col("announcement_id").alias("seq"), "sender_id", "title", "body",
+                                   "target_role", "class_id", "status")
+    anns, _ = changes.apply_announcement_requests(t, areqs, NOW)
+    assert anns.select("announcement_id").distinct().count() == anns.count()
