@@ -54,3 +54,26 @@ def test_periods():
     assert periods.school_year_bounds("2024/2025") == (dt.date(2024, 7, 1), dt.date(2025, 6, 30))
     assert periods.months_back(dt.date(2025, 3, 31), 1) == dt.date(2025, 2, 28)
     assert periods.months_back(dt.date(2025, 3, 31), 5) == dt.date(2024, 10, 31)
+
+
+def test_rounding_matches_exact_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(st.tuples(st.integers(-10 ** 9, 10 ** 9), st.integers(1, 10 ** 6)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "n long, d long")
+        got = df.select(rounding.round_ratio("n", "d").alias("r0"), rounding.round_ratio("n", "d", 1).alias("r1"),
+                        rounding.round_ratio(F.col("n"), F.col("d")).alias("c0")).collect()
+        for (n, d), row in zip(rows, got):
+            exact = Decimal(n) / Decimal(d)
+            assert row.r0 == int(exact.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+            assert row.c0 == row.r0
+            assert row.r1 == float(exact.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+    check()

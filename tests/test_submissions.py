@@ -69,3 +69,19 @@ def test_attendance_batch_alerts_once(spark):
     assert merged2.where(F.col("student_id") == 7).count() == 3
     msgs = submissions.append_alert_messages(t.messages, alerts, NOW)
     assert msgs.count() == 1
+
+
+def test_replaying_a_score_batch_changes_nothing(spark, small_dir):
+    from pantau import load_tables
+
+    t = load_tables(spark, small_dir)
+    current = current_scores(t.assessments)
+    teacher = t.accounts.where(F.col("teacher_id").isNotNull()).orderBy("user_id").first().user_id
+    st = t.students.orderBy("student_id").first().student_id
+    s = subs(spark, [(1, teacher, {"siswa_id": st, "tanggal": "2025-03-31",
+                                   "aspek_list": [{"aspek_id": a, "capaian": 70 + a} for a in range(1, 6)]})])
+    items, _ = submissions.flatten_submissions(s, "scores")
+    once, _ = submissions.upsert_assessments(t, current, items, NOW)
+    twice, _ = submissions.upsert_assessments(t, once, items, NOW)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert once.count() == current.count() + once.join(current, ["student_id", "day", "aspect_id"], "left_anti").count()
