@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pantau.functions.rounding import mean_rounded
 from pantau.functions.text import canonical_status
 from pantau.operators.current import current_attendance, current_scores, merge_scores
+from pantau.operators.lookups import aspect_lookup
 from pantau.sources.schemas import STATUSES
 from pantau.sources.tables import Tables
 
@@ -63,8 +64,8 @@ def statuses(t: Tables, period=None) -> DataFrame:
 def scores_with_code(t: Tables, sc: DataFrame | None = None) -> DataFrame:
     """Current scores tagged with their aspect code (aspects is a fixed lookup of five rows)."""
     sc = scores(t) if sc is None else sc
-    codes = t.aspects.select("aspect_id", "code")
-    return sc.join(F.broadcast(codes), "aspect_id", "left")
+    codes = aspect_lookup(t).select("aspect_id", "code")
+    return sc.join(codes, "aspect_id", "left")
 
 
 def aspect_sums(rows: DataFrame, key: str | list[str] = "student_id") -> DataFrame:

@@ -28,6 +28,7 @@ def assign_ids(rows: DataFrame, order_col: str, id_col: str, start_after: DataFr
     # One row per partition: the number of rows in the partitions before it.
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_before"))
+    # One row per partition of this job: bounded by the partition count.
     out = within.join(F.broadcast(offsets), "_part")
     if isinstance(start_after, DataFrame):
         current = start_after.select(F.max(F.col(start_after.columns[0]))).scalar()

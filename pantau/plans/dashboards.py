@@ -76,6 +76,7 @@ def status_distribution(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
          .select(school_band(mean_rounded("s", "n")).alias("band")))
     counts = m.groupBy("band").agg(F.count(F.lit(1)).alias("students"))
     bands = t.spark.createDataFrame([(b, i) for i, b in enumerate(SCHOOL_BANDS)], "band string, _o int")
+    # The three band labels are a fixed list.
     return F.broadcast(bands).join(counts, "band", "left").select("band", _zero("students"))
 
 

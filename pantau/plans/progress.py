@@ -20,7 +20,7 @@ from pantau.functions.periods import (
 from pantau.functions.rounding import mean_rounded, percent_rounded, round_ratio
 from pantau.operators import facts
 from pantau.operators.facts import ASPECT_CODES
-from pantau.operators.lookups import active_students, teacher_accounts
+from pantau.operators.lookups import active_students, aspect_lookup, teacher_accounts
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
 
@@ -28,7 +28,7 @@ STATUS_COLUMNS = ("hadir", "sakit", "izin", "alpha")
 
 
 def _aspect_names(t: Tables) -> DataFrame:
-    return F.broadcast(t.aspects.select("aspect_id", F.col("name").alias("aspect_name"), "code"))
+    return aspect_lookup(t).select("aspect_id", F.col("name").alias("aspect_name"), "code")
 
 
 def monthly_student_aggregates(t: Tables, month: int, year: int) -> DataFrame:
