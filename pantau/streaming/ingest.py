@@ -1,7 +1,7 @@
 """Continuous merges of the raw fact feeds into the current tables.
 
 The feed folder is read as an append-only file stream. Each micro-batch is
-reduced to one row per key, then merged with the month partitions of the
+reduced to one row per key, then merged with the day partitions of the
 current table it touches, and those partitions are overwritten (dynamic
 partition overwrite). The merge only keeps extremes per key, so it is
 idempotent: a micro-batch replayed after a failure, late rows, corrections
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pantau.functions.periods import month_key
 from pantau.operators.current import (
     ATTENDANCE_COLUMNS, SCORE_COLUMNS, merge_attendance_state, merge_score_state, normalise_attendance,
 )
@@ -36,24 +35,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, merge) -> None:
-    """Merge a batch of versions into the month-partitioned table at ``path`` (created when absent).
+    """Merge a batch of versions into the day-partitioned table at ``path`` (created when absent).
 
     ``merge`` is a state-keeping reduction whose output can be merged again.
+    Only the days present in the batch are read back and rewritten, so a
+    micro-batch costs in proportion to the days it touches, not to the table.
     """
     reduced = merge(batch)
     columns = reduced.columns
-    reduced = reduced.withColumn("month", month_key("day"))
     if _exists(spark, path):
-        touched = reduced.select("month").distinct()
+        touched = reduced.select("day").distinct()
         stored = StructType(list(reduced.schema.fields))
-        old = spark.read.schema(stored).parquet(path).join(touched, "month", "left_semi").select(*columns)
-        merged = merge(old.unionByName(reduced.select(*columns))).withColumn("month", month_key("day"))
+        old = spark.read.schema(stored).parquet(path).join(touched, "day", "left_semi").select(*columns)
+        merged = merge(old.unionByName(reduced.select(*columns)))
     else:
         merged = reduced
     # Materialise before overwriting: the new partitions must not be computed from files being replaced.
     merged = merged.checkpoint(eager=True)
-    (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -139,7 +139,7 @@ def start_submission_stream(spark: SparkSession, tables_folder: str, source: str
 
     Each file line is one submission: ``submission_id``, ``actor_id`` and the
     form ``body`` (a JSON object). ``kind`` is 'scores' or 'attendance'. Every
-    micro-batch is flattened, validated and merged by key into the month
+    micro-batch is flattened, validated and merged by key into the day
     partitions it touches of the current table at ``out_path`` (seeded from
     ``tables_folder`` on the first batch). Attendance batches also write the
     alerts they raise, one folder per batch that a replay overwrites, and never
@@ -177,14 +177,14 @@ def start_submission_stream(spark: SparkSession, tables_folder: str, source: str
             if alerts_path:
                 alerts = alerts.checkpoint(eager=True)
                 alerts.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch={epoch_id}"))
-        # The first batch writes the seeded table whole; later ones rewrite only the months they changed.
-        new = merged.withColumn("month", month_key("day"))
+        # The first batch writes the seeded table whole; later ones rewrite only the days they changed.
+        new = merged
         if _exists(spark, out_path):
-            touched = items.select(F.date_format(F.col("tanggal").cast("date"), "yyyy-MM").alias("month")).distinct()
-            new = new.join(touched, "month", "left_semi")
+            touched = items.select(F.col("tanggal").cast("date").alias("day")).distinct()
+            new = new.join(touched, "day", "left_semi")
         new = new.checkpoint(eager=True)
-        (new.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(out_path))
+        (new.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(out_path))
 
     reader = spark.readStream.schema(schema).format("json")
     if files_per_batch:
