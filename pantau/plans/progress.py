@@ -31,20 +31,24 @@ def _aspect_names(t: Tables) -> DataFrame:
     return aspect_lookup(t).select("aspect_id", F.col("name").alias("aspect_name"), "code")
 
 
-def monthly_student_aggregates(t: Tables, month: int, year: int) -> DataFrame:
-    """Per student: month's score sums per aspect code and status counts (absent when no rows)."""
+def monthly_student_aggregates(t: Tables, month: int, year: int) -> tuple[DataFrame, DataFrame]:
+    """Per student: the month's score sums per aspect code, and the month's status counts.
+
+    Both are keyed by student and joined to the students separately, so each
+    keeps its hash partitioning on the student id and no extra shuffle is needed.
+    """
     sc = facts.scores_with_code(t, facts.scores(t, month_period(month, year)))
     means = facts.aspect_sums(sc)
     att = facts.status_counts(facts.statuses(t, month_period(month, year)))
-    return means.join(att, "student_id", "full")
+    return means, att
 
 
 def student_recap_rows(t: Tables, month: int, year: int) -> DataFrame:
     """Per active student: rounded percent present, five rounded aspect means and their bands."""
-    agg = monthly_student_aggregates(t, month, year)
+    means, att = monthly_student_aggregates(t, month, year)
     st = active_students(t).select("student_id", "student_no", "name", "class_id")
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
-    out = st.join(agg, "student_id", "left").join(cls, "class_id", "left")
+    out = st.join(means, "student_id", "left").join(att, "student_id", "left").join(cls, "class_id", "left")
     means = [mean_rounded(f"{c}_sum", f"{c}_n").alias(c) for c in ASPECT_CODES]
     return (out.select("student_id", "student_no", "name", "class_id", "class_name",
                        percent_rounded("hadir", "records").alias("pct_present"), *means)
@@ -65,10 +69,10 @@ def student_recap(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_YEA
 @job
 def class_report(t: Tables, month: int = DEFAULT_MONTH, year: int = DEFAULT_YEAR) -> DataFrame:
     """Monthly class report: per active student with a class, aspect means and zero-filled status counts."""
-    agg = monthly_student_aggregates(t, month, year)
+    means, att = monthly_student_aggregates(t, month, year)
     st = active_students(t).where(F.col("class_id").isNotNull()).select("student_id", "name", "class_id")
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"), "level_name")
-    out = st.join(agg, "student_id", "left").join(cls, "class_id", "left")
+    out = st.join(means, "student_id", "left").join(att, "student_id", "left").join(cls, "class_id", "left")
     means = [mean_rounded(f"{c}_sum", f"{c}_n").alias(c) for c in ASPECT_CODES]
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in STATUS_COLUMNS]
     return out.select("student_id", "name", "class_id", "class_name", "level_name",
