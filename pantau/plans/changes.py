@@ -43,7 +43,7 @@ GENDERS = {"Laki-laki": "L", "Perempuan": "P"}  # submitted spelling -> stored c
 
 
 def student_submissions(existing: DataFrame, subs: DataFrame) -> DataFrame:
-    """Judge student create submissions; one row per submission with the stored values.
+    """Validate student create submissions; one row per submission with the stored values.
 
     Required: student_no, name, birth_date, gender (NULL or '' rejects).
     Gender 'Laki-laki'/'Perempuan' (or the codes L/P) map to L/P; empty text
@@ -66,28 +66,28 @@ def student_submissions(existing: DataFrame, subs: DataFrame) -> DataFrame:
     invalid = F.col("birth_date").isNull() | F.col("gender").isNull()
     ok = ~missing & ~invalid
     taken = existing.select(F.col("student_no").alias("_taken_no")).distinct().withColumn("_taken", F.lit(True))
-    judged = _first_per_key(norm, F.col("student_no"), ok)
-    judged = judged.join(taken, judged.student_no == taken._taken_no, "left").drop("_taken_no")
+    checked = _first_per_key(norm, F.col("student_no"), ok)
+    checked = checked.join(taken, checked.student_no == taken._taken_no, "left").drop("_taken_no")
     reason = _first_reason((missing, "missing_field"), (invalid, "invalid_value"),
                            (F.col("_taken").isNotNull() | F.col("_dup"), "duplicate_student_no"))
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     stored = ["student_no", "name", "birth_date", "gender", "address", "special_need", "class_id", "entry_year"]
-    return judged.select("seq", "accepted", "reason",
+    return checked.select("seq", "accepted", "reason",
                          *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in stored],
                          F.when(F.col("accepted"), F.lit(True)).alias("active"))
 
 
 def apply_student_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New students table, rejects and audit rows for a batch of create submissions."""
-    judged = student_submissions(t.students, subs)
-    new = assign_ids(judged.where(F.col("accepted")), "seq", "student_id", max_id(t.students, "student_id"))
+    checked = student_submissions(t.students, subs)
+    new = assign_ids(checked.where(F.col("accepted")), "seq", "student_id", max_id(t.students, "student_id"))
     new_rows = new.select(
         "student_id", "student_no", "name", "birth_date", "gender", "address", "special_need", "class_id",
         F.col("entry_year").cast("int"), _null_str().alias("photo"), F.lit(True).alias("active"),
         F.lit(now).cast("timestamp_ntz").alias("created_at"), F.lit(now).cast("timestamp_ntz").alias("updated_at"))
     students = t.students.unionByName(new_rows)
-    rejects = judged.where(~F.col("accepted")).select("seq", "reason")
-    audit = judged.where(F.col("accepted")).select(
+    rejects = checked.where(~F.col("accepted")).select("seq", "reason")
+    audit = checked.where(F.col("accepted")).select(
         F.lit("students").alias("source"), "seq", F.lit(1).cast("long").alias("user_id"),
         F.lit("Buat Siswa").alias("action"), F.concat(F.lit("Siswa baru: "), F.col("name")).alias("detail"))
     return students, rejects, audit
@@ -104,9 +104,9 @@ def guardian_assignments(t: Tables, changes: DataFrame, existing: DataFrame | No
     """
     walis = (t.accounts.where(F.col("active") & (F.col("role") == "wali"))
              .select("user_id", F.lit(True).alias("_ok")))
-    judged = changes.join(walis, "user_id", "left").withColumn("accepted", F.coalesce("_ok", F.lit(False)))
-    last = (judged.where(F.col("accepted")).groupBy("student_id").agg(F.max("seq").alias("_last")))
-    out = judged.join(last, "student_id", "left")
+    checked = changes.join(walis, "user_id", "left").withColumn("accepted", F.coalesce("_ok", F.lit(False)))
+    last = (checked.where(F.col("accepted")).groupBy("student_id").agg(F.max("seq").alias("_last")))
+    out = checked.join(last, "student_id", "left")
     return out.select(
         "seq", "student_id", "user_id", "accepted",
         F.when(F.col("accepted"), F.coalesce(F.col("relationship"), F.lit("Wali"))).alias("relationship"),
@@ -115,8 +115,8 @@ def guardian_assignments(t: Tables, changes: DataFrame, existing: DataFrame | No
 
 def apply_guardian_assignments(t: Tables, changes: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     """New link table (existing links demoted where a student got a new primary) and rejects."""
-    judged = guardian_assignments(t, changes)
-    accepted = judged.where(F.col("accepted"))
+    checked = guardian_assignments(t, changes)
+    accepted = checked.where(F.col("accepted"))
     touched = accepted.select("student_id").distinct().withColumn("_touched", F.lit(True))
     old = (t.guardianships.join(touched, "student_id", "left")
            .withColumn("is_primary", F.when(F.col("_touched"), F.lit(False)).otherwise(F.col("is_primary")))
@@ -124,7 +124,7 @@ def apply_guardian_assignments(t: Tables, changes: DataFrame, now) -> tuple[Data
     new = assign_ids(accepted, "seq", "link_id", max_id(t.guardianships, "link_id")).select(
         "link_id", "student_id", "user_id", "relationship", "is_primary",
         F.lit(now).cast("timestamp_ntz").alias("created_at"))
-    rejects = judged.where(~F.col("accepted")).select("seq", F.lit("not_an_active_guardian").alias("reason"))
+    rejects = checked.where(~F.col("accepted")).select("seq", F.lit("not_an_active_guardian").alias("reason"))
     return old.unionByName(new), rejects
 
 
@@ -179,26 +179,26 @@ def merge_assignments(existing: DataFrame, changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- accounts
 
 def account_submissions(existing: DataFrame, subs: DataFrame) -> DataFrame:
-    """Judge account creations: required fields, a known role, and an email unique ignoring case."""
+    """Validate account creations: required fields, a known role, and an email unique ignoring case."""
     missing = is_blank("name") | is_blank("email") | is_blank("role")
     bad_role = ~F.col("role").isin(*ROLES)
     ok = ~missing & ~bad_role
-    judged = _first_per_key(subs, F.lower(F.col("email")), ok)
+    checked = _first_per_key(subs, F.lower(F.col("email")), ok)
     taken = existing.select(F.lower(F.col("email")).alias("_taken_email")).distinct().withColumn("_taken", F.lit(True))
-    judged = judged.join(taken, F.lower(judged.email) == taken._taken_email, "left").drop("_taken_email")
+    checked = checked.join(taken, F.lower(checked.email) == taken._taken_email, "left").drop("_taken_email")
     reason = _first_reason((missing, "missing_field"), (bad_role, "invalid_role"),
                            (F.col("_taken").isNotNull() | F.col("_dup"), "duplicate_email"))
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     profile = F.col("accepted") & (F.col("role") == "guru")
-    return judged.select("seq", "accepted", "reason", "email", "role", "name", "phone",
+    return checked.select("seq", "accepted", "reason", "email", "role", "name", "phone",
                          profile.alias("has_profile"),
                          F.when(profile, F.coalesce(blank_to_null("specialty"), F.lit("Guru Kelas"))).alias("specialty"))
 
 
 def apply_account_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New accounts table (teacher profiles as columns), rejects and audit rows."""
-    judged = account_submissions(t.accounts, subs)
-    acc = assign_ids(judged.where(F.col("accepted")), "seq", "user_id", max_id(t.accounts, "user_id"))
+    checked = account_submissions(t.accounts, subs)
+    acc = assign_ids(checked.where(F.col("accepted")), "seq", "user_id", max_id(t.accounts, "user_id"))
     teachers = assign_ids(acc.where(F.col("has_profile")).select("seq", "user_id"), "seq", "teacher_id",
                           max_id(t.accounts, "teacher_id"))
     acc = acc.join(teachers.select("user_id", "teacher_id"), "user_id", "left")
@@ -208,20 +208,20 @@ def apply_account_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFram
                       _null_str().alias("login_ip"), ts.alias("created_at"), ts.alias("updated_at"), "teacher_id",
                       _null_str().alias("staff_no"), "specialty",
                       F.when(F.col("has_profile"), ts.cast("date")).alias("joined_on"))
-    rejects = judged.where(~F.col("accepted")).select("seq", "reason")
-    audit = judged.where(F.col("accepted")).select(
+    rejects = checked.where(~F.col("accepted")).select("seq", "reason")
+    audit = checked.where(F.col("accepted")).select(
         F.lit("accounts").alias("source"), "seq", F.lit(1).cast("long").alias("user_id"),
         F.lit("Buat Akun").alias("action"),
         F.format_string("Akun baru: %s (%s)", F.col("name"), F.col("role")).alias("detail"))
     return t.accounts.unionByName(rows), rejects, audit
 
 
-def audit_rows(student_judged: DataFrame, account_judged: DataFrame, actor: int = 1) -> DataFrame:
+def audit_rows(student_checked: DataFrame, account_checked: DataFrame, actor: int = 1) -> DataFrame:
     """Audit rows for accepted student and account creations."""
-    st = student_judged.where(F.col("accepted")).select(
+    st = student_checked.where(F.col("accepted")).select(
         F.lit("students").alias("source"), "seq", F.lit(actor).cast("long").alias("user_id"),
         F.lit("Buat Siswa").alias("action"), F.concat(F.lit("Siswa baru: "), F.col("name")).alias("detail"))
-    ac = account_judged.where(F.col("accepted")).select(
+    ac = account_checked.where(F.col("accepted")).select(
         F.lit("accounts").alias("source"), "seq", F.lit(actor).cast("long").alias("user_id"),
         F.lit("Buat Akun").alias("action"),
         F.format_string("Akun baru: %s (%s)", F.col("name"), F.col("role")).alias("detail"))
@@ -244,7 +244,7 @@ def composed_main_target() -> F.Column:
 
 
 def plan_submissions(t: Tables, subs: DataFrame) -> DataFrame:
-    """Judge plan creations; the actor needs a teacher profile. Legacy targets fill blank new ones."""
+    """Validate plan creations; the actor needs a teacher profile. Legacy targets fill blank new ones."""
     actors = (t.accounts.where(F.col("teacher_id").isNotNull())
               .select(F.col("user_id").alias("actor_id"), F.col("teacher_id").alias("_actor_teacher")))
     out = subs.join(actors, "actor_id", "left")
@@ -256,9 +256,9 @@ def plan_submissions(t: Tables, subs: DataFrame) -> DataFrame:
 
 
 def apply_plan_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFrame, DataFrame]:
-    """New plans table with the accepted creations as drafts, and the judged submissions."""
-    judged = plan_submissions(t, subs)
-    ok = assign_ids(judged.where(F.col("accepted")), "seq", "plan_id_new", max_id(t.plans, "plan_id"))
+    """New plans table with the accepted creations as drafts, and the checked submissions."""
+    checked = plan_submissions(t, subs)
+    ok = assign_ids(checked.where(F.col("accepted")), "seq", "plan_id_new", max_id(t.plans, "plan_id"))
     ts = F.lit(now).cast("timestamp_ntz")
     rows = ok.select(F.col("plan_id_new").alias("plan_id"), "student_id",
                      F.col("_actor_teacher").alias("teacher_id"), "semester", "school_year", "strengths",
@@ -267,7 +267,7 @@ def apply_plan_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFrame,
                      ts.alias("created_at"), ts.alias("updated_at"),
                      F.array().cast(t.plans.schema["goals"].dataType).alias("goals"))
     base = t.plans.drop(*[c for c in ("target_social", "target_behavior") if c in t.plans.columns])
-    return base.unionByName(rows, allowMissingColumns=True), judged
+    return base.unionByName(rows, allowMissingColumns=True), checked
 
 
 def patch_plans(plans: DataFrame, patches: DataFrame, goal_changes: DataFrame | None = None) -> DataFrame:
@@ -318,7 +318,7 @@ def patch_plans(plans: DataFrame, patches: DataFrame, goal_changes: DataFrame |
 # ---------------------------------------------------------------- messages and announcements
 
 def message_requests(t: Tables, reqs: DataFrame) -> DataFrame:
-    """Judge outgoing messages: active sender, a body, an active recipient, and teacher-guardian pairing."""
+    """Validate outgoing messages: active sender, a body, an active recipient, and teacher-guardian pairing."""
     acc = t.accounts.select("user_id", "role", "active")
     s = acc.select(F.col("user_id").alias("sender_id"), F.col("role").alias("_srole"),
                    F.col("active").alias("_sactive"))
@@ -358,7 +358,7 @@ def mark_threads_read(messages: DataFrame, requests: DataFrame, now) -> DataFram
 
 
 def announcement_requests(t: Tables, reqs: DataFrame) -> DataFrame:
-    """Judge announcement requests: role, required text, and a teacher's class."""
+    """Validate announcement requests: role, required text, and a teacher's class."""
     actors = t.accounts.select(F.col("user_id").alias("sender_id"), F.col("role").alias("_role"),
                                F.col("active").alias("_active"), F.col("teacher_id").alias("_tid"))
     taught = (t.class_teachers.select(F.col("teacher_id").alias("_tid"), F.col("class_id").alias("_cls"))
@@ -453,10 +453,10 @@ def account_edits(accounts: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
         F.max_by(F.col(c), F.when(F.col(c).isNotNull() & (F.col(c).cast("string") != ""), F.col("seq"))).alias(f"_{c}")
         for c in fields])
     holders = accounts.select(F.lower(F.trim("email")).alias("_key"), F.col("user_id").alias("_holder"))
-    judged = latest.join(holders, F.lower(F.trim(F.col("_email"))) == holders._key, "left")
+    checked = latest.join(holders, F.lower(F.trim(F.col("_email"))) == holders._key, "left")
     taken = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("user_id"))
-    refused = judged.where(taken).select("user_id", F.lit("email_taken").alias("reason")).distinct()
-    ok = judged.withColumn("_email", F.when(taken, F.lit(None).cast("string")).otherwise(F.col("_email"))) \
+    refused = checked.where(taken).select("user_id", F.lit("email_taken").alias("reason")).distinct()
+    ok = checked.withColumn("_email", F.when(taken, F.lit(None).cast("string")).otherwise(F.col("_email"))) \
         .drop("_key", "_holder").dropDuplicates(["user_id"])
     j = accounts.join(ok, "user_id", "left")
     out = j.select(*[F.coalesce(F.col(f"_{c}"), F.col(c)).cast(accounts.schema[c].dataType).alias(c)
@@ -479,24 +479,24 @@ def mark_read_by_id(messages: DataFrame, requests: DataFrame, now) -> DataFrame:
 
 def apply_message_requests(t: Tables, reqs: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     """Messages with the accepted requests appended (unread, new ids), and the rejects with a reason."""
-    judged = message_requests(t, reqs)
-    ok = assign_ids(judged.where(F.col("accepted")), "seq", "message_id", max_id(t.messages, "message_id"))
+    checked = message_requests(t, reqs)
+    ok = assign_ids(checked.where(F.col("accepted")), "seq", "message_id", max_id(t.messages, "message_id"))
     rows = ok.select("message_id", "sender_id", "recipient_id", "student_id", "subject", "body",
                      F.lit(False).alias("is_read"), F.lit(None).cast("timestamp_ntz").alias("read_at"),
                      F.lit(now).cast("timestamp_ntz").alias("created_at"))
-    rejects = judged.where(~F.col("accepted")).select("seq", "reason")
+    rejects = checked.where(~F.col("accepted")).select("seq", "reason")
     return t.messages.unionByName(rows), rejects
 
 
 def apply_announcement_requests(t: Tables, reqs: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     """Announcements with the accepted requests appended (no receipts yet), and the rejects."""
-    judged = announcement_requests(t, reqs).join(reqs.select("seq", "sender_id", "title", "body"), "seq")
-    ok = assign_ids(judged.where(F.col("accepted")), "seq", "announcement_id",
+    checked = announcement_requests(t, reqs).join(reqs.select("seq", "sender_id", "title", "body"), "seq")
+    ok = assign_ids(checked.where(F.col("accepted")), "seq", "announcement_id",
                     max_id(t.announcements, "announcement_id"))
     read_type = t.announcements.schema["reads"].dataType
     rows = ok.select("announcement_id", "sender_id", "title", "body", "target_role", "class_id", "status",
                      F.lit(now).cast("timestamp_ntz").alias("created_at"), F.array().cast(read_type).alias("reads"))
-    rejects = judged.where(~F.col("accepted")).select("seq", "reason")
+    rejects = checked.where(~F.col("accepted")).select("seq", "reason")
     return t.announcements.unionByName(rows), rejects
 
 

@@ -45,9 +45,9 @@ def flatten_submissions(subs: DataFrame, kind: str) -> tuple[DataFrame, DataFram
     empty = F.coalesce(F.size(F.col(f"s.{items}")), F.lit(-1)) <= (0 if kind == "scores" else -1)
     reason = (F.when(F.col("s").isNull(), F.lit("unreadable")).when(missing, F.lit("missing_field"))
               .when(empty, F.lit("empty_list")))
-    judged = parsed.withColumn("reason", reason)
-    rejects = judged.where(F.col("reason").isNotNull()).select("submission_id", "actor_id", "reason")
-    ok = judged.where(F.col("reason").isNull())
+    checked = parsed.withColumn("reason", reason)
+    rejects = checked.where(F.col("reason").isNotNull()).select("submission_id", "actor_id", "reason")
+    ok = checked.where(F.col("reason").isNull())
     rows = ok.select("submission_id", "actor_id", *[F.col(f"s.{h}").alias(h) for h in header],
                      F.posexplode(f"s.{items}").alias("position", "item"))
     return rows.select("submission_id", "actor_id", *header, "position", "item.*"), rejects
@@ -65,10 +65,10 @@ def upsert_assessments(t: Tables, current: DataFrame, items: DataFrame, now) ->
     0 is a valid score. ``seq`` orders items (submission, then position).
     Returns (new current table, rejected items with a reason).
     """
-    judged = items.join(_teacher_of(t), "actor_id", "left")
-    rejects = judged.where(F.col("actor_teacher_id").isNull()).select(
+    checked = items.join(_teacher_of(t), "actor_id", "left")
+    rejects = checked.where(F.col("actor_teacher_id").isNull()).select(
         "submission_id", "position", F.lit("no_teacher_profile").alias("reason"))
-    ok = judged.where(F.col("actor_teacher_id").isNotNull() & F.col("capaian").isNotNull()).select(
+    ok = checked.where(F.col("actor_teacher_id").isNotNull() & F.col("capaian").isNotNull()).select(
         (F.col("submission_id") * 100000 + F.col("position")).alias("seq"),
         F.col("siswa_id").alias("student_id"), F.col("tanggal").cast("date").alias("day"),
         F.col("aspek_id").alias("aspect_id"), F.col("actor_teacher_id").alias("teacher_id"),
