@@ -144,18 +144,34 @@ def violation_frames(t: Tables) -> list[DataFrame]:
                   .agg(F.collect_set(F.col(rid)).alias("_ids")).where(F.size("_ids") > 1)
                   .select(F.explode("_ids").alias("_id")))
         parts.append(_rows(shared, table, "unique", column, "_id"))
-    # References to the same parent key are unioned and checked with one anti-join per parent.
-    by_parent: dict[tuple[str, str], list[DataFrame]] = {}
-    for (table, column), parent in FOREIGN_KEYS.items():
-        vals, _ = _values(t, table, column)
-        by_parent.setdefault(parent, []).append(
-            vals.where(F.col("_v").isNotNull()).select(F.lit(table).alias("table"), F.lit(column).alias("column"),
-                                                       "_id", "_v"))
-    for (parent, pcol), refs in by_parent.items():
-        keys = t.table(parent).where(F.col(pcol).isNotNull()).select(F.col(pcol).alias("_v")).distinct()
-        missing = reduce(DataFrame.unionByName, refs).join(keys, "_v", "left_anti")
-        parts.append(missing.select("table", F.lit("foreign_key").alias("rule"), "column",
-                                    F.col("_id").cast("long").alias("row_id")))
+    # Every reference of a table is unpivoted in one scan to (parent, value) rows; all references are then
+    # checked with a single anti-join against the union of the parents' keys.
+    refs: list[DataFrame] = []
+    for table in TABLE_NAMES:
+        cols = [(c, parent) for (tab, c), parent in FOREIGN_KEYS.items() if tab == table]
+        if not cols:
+            continue
+        df, rid = t.table(table), _first(t, table)
+        flat = [(c, p) for c, p in cols if "." not in c]
+        if flat:
+            items = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(f"{p[0]}.{p[1]}").alias("parent"),
+                                       F.col(c).cast("long").alias("value")) for c, p in flat])
+            refs.append(df.select(F.lit(table).alias("table"), F.col(rid).cast("long").alias("row_id"),
+                                  F.explode(items).alias("r")))
+        for c, p in cols:
+            if "." in c:
+                vals, _ = _values(t, table, c)
+                refs.append(vals.select(F.lit(table).alias("table"), F.col("_id").cast("long").alias("row_id"),
+                                        F.struct(F.lit(c).alias("column"), F.lit(f"{p[0]}.{p[1]}").alias("parent"),
+                                                 F.col("_v").cast("long").alias("value")).alias("r")))
+    all_refs = (reduce(DataFrame.unionByName, refs)
+                .select("table", "row_id", "r.column", "r.parent", "r.value").where(F.col("value").isNotNull()))
+    parents = sorted(set(FOREIGN_KEYS.values()))
+    keys = reduce(DataFrame.unionByName, [
+        t.table(p).where(F.col(c).isNotNull()).select(F.lit(f"{p}.{c}").alias("parent"), F.col(c).cast("long").alias("value"))
+        for p, c in parents]).distinct()
+    missing = all_refs.join(keys, ["parent", "value"], "left_anti")
+    parts.append(missing.select("table", F.lit("foreign_key").alias("rule"), "column", "row_id"))
     return parts
 
 
