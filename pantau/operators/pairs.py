@@ -23,3 +23,17 @@ def spread_product(small: DataFrame, large: DataFrame, large_key: str, buckets:
 
 def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+# Most rows the replicated side may grow to; the bucket count is lowered for large small sides.
+REPLICATION_BUDGET = 20_000_000
+
+
+def spread_buckets(small: DataFrame, large: DataFrame) -> int:
+    """Buckets for a spread product: the shuffle width, but replicating ``small`` to at most the budget.
+
+    Counting the small side is one cheap job; with many small rows the fan-out
+    drops towards one bucket, where the join is an ordinary equi-join.
+    """
+    n = max(1, small.count())
+    return max(1, min(default_buckets(large), REPLICATION_BUDGET // n))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantau.operators.pairs import default_buckets, spread_product
+from pantau.operators.pairs import spread_buckets, spread_product
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
 
@@ -23,7 +23,7 @@ def visibility_pairs(t: Tables) -> DataFrame:
         students = tables.students.select("student_id", "class_id")
         everyone = acc.where(F.col("role").isin("admin", "kepsek")).select(F.col("user_id").alias("viewer_id"))
         all_pairs = spread_product(everyone, students.select("student_id"), "student_id",
-                                   default_buckets(students))
+                                   spread_buckets(everyone, students))
         teachers = (acc.where((F.col("role") == "guru") & F.col("teacher_id").isNotNull())
                     .select(F.col("user_id").alias("viewer_id"), "teacher_id"))
         taught_classes = (teachers.join(tables.class_teachers.select("teacher_id", "class_id"), "teacher_id")

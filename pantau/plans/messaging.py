@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pantau.functions.periods import DEFAULT_AS_OF, DEFAULT_NOW, as_date, as_timestamp
 from pantau.functions.rounding import percent_rounded
 from pantau.functions.text import joined_sorted_distinct
-from pantau.operators.pairs import default_buckets
+from pantau.operators.pairs import spread_buckets
 from pantau.operators.sequence import number_within_key
 from pantau.plans.access import first_children, teacher_guardian_links
 from pantau.plans.job import job
@@ -139,11 +139,11 @@ def _addressed(t: Tables, viewers: DataFrame) -> DataFrame:
     Announcements are replicated over hash buckets of the viewers and joined on
     (role, bucket), so a role with many viewers is spread over many tasks.
     """
-    buckets = default_buckets(viewers)
     sent = t.announcements.where(F.col("status") == "Terkirim")
     roles = F.when(F.col("target_role") == "semua", F.array(*[F.lit(r) for r in ("admin", "kepsek", "guru", "wali")])
                    ).otherwise(F.array(F.col("target_role")))
     ann = sent.select("*", F.explode(roles).alias("viewer_role"))
+    buckets = spread_buckets(ann, viewers)
     pairs = _replicated(ann, buckets).join(_bucketed(viewers, "viewer_id", buckets), ["viewer_role", "_b"]).drop("_b")
     return pairs
 
@@ -247,7 +247,7 @@ def contacts(t: Tables, viewers=None, as_of=DEFAULT_AS_OF) -> DataFrame:
                      .select("viewer_id", "viewer_role", F.col("teacher_user_id").alias("contact_id"))
                      .join(active.where(F.col("contact_role") == "guru").select("contact_id"), "contact_id",
                            "left_semi"))
-    buckets = default_buckets(active)
+    buckets = spread_buckets(others, active)
     everyone = (_replicated(others, buckets).join(_bucketed(active.select("contact_id"), "contact_id", buckets), "_b")
                 .drop("_b"))
     pairs = (guru_guardians.unionByName(guru_msgs).unionByName(wali_teachers).unionByName(everyone)
