@@ -278,8 +278,9 @@ def current_assessments(t: Tables) -> DataFrame:
     return facts.full_scores(t)
 
 
+@job
 def score_quarantine(t: Tables) -> DataFrame:
-    """Raw score rows whose aspect or student does not exist, with the reason."""
+    """Raw score rows whose aspect or student does not exist, with the reason (kept out of the merged table)."""
     raw = t.assessments
     known_aspect = t.aspects.select("aspect_id").distinct().withColumn("_aspect_ok", F.lit(True))
     known_student = t.students.select("student_id").distinct().withColumn("_student_ok", F.lit(True))
@@ -294,7 +295,7 @@ def write_current_assessments(t: Tables, path: str, quarantine_path: str) -> tup
     from pantau.operators.current import current_scores
     from pantau.sources.sinks import write_by_month
 
-    bad = score_quarantine(t)
+    bad = score_quarantine.frame(t)
     bad.write.mode("errorifexists").parquet(quarantine_path)
     clean = t.assessments.join(bad.select("assessment_id", "student_id", "day", "aspect_id").distinct(),
                                ["assessment_id", "student_id", "day", "aspect_id"], "left_anti")
