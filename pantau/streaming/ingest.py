@@ -47,11 +47,10 @@ def merge_into(spark: SparkSession, batch: DataFrame, path: str, merge) -> None:
         touched = reduced.select("day").distinct()
         stored = StructType(list(reduced.schema.fields))
         old = spark.read.schema(stored).parquet(path).join(touched, "day", "left_semi").select(*columns)
-        merged = merge(old.unionByName(reduced.select(*columns)))
+        # Materialise before overwriting: the new partitions must not be computed from files being replaced.
+        merged = merge(old.unionByName(reduced.select(*columns))).checkpoint(eager=True)
     else:
         merged = reduced
-    # Materialise before overwriting: the new partitions must not be computed from files being replaced.
-    merged = merged.checkpoint(eager=True)
     (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
