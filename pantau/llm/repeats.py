@@ -14,6 +14,7 @@ the runs are first brought together:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 
 from pantau.llm.suffix_order import suffix_array
 from pantau.llm.texts import BASE, BYTE_VALUES, by_bytes, mix, powers, ragged_take, read_table, text_bytes
+from pantau.session import require_checkpoint_dir
 
 LENGTH = 200
 #: Bytes of an anchor. The rest of a run decides how far anchors lie apart.
 ANCHOR = 64
 #: Different stretches of one anchor whose suffixes are sorted together. Anchors with more are compared run by run.
 SORTED_STRETCHES = 1000
+#: Bits of the filter that most anchors which occur once stop at; a power of two.
+FILTER_BITS = 1 << 27
 #: Bytes that are sorted at a time, about.
 SORTED_BYTES = 1 << 16
 
@@ -71,10 +75,16 @@ def stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return text[first], begin - starts[text[first]], end - begin, hashes.of(anchor, anchor + ANCHOR), hashes.of(begin, end)
 
 
-def find_stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
+def find_stretches(docs: DataFrame, text: str, length: int, anchors: bytes | None = None) -> DataFrame:
+    """The stretches of all documents; with ``anchors``, a filter, those whose anchor passes it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, text):
-            row, begin, size, anchor, content = stretches(batch.column(text), length)
+            found = stretches(batch.column(text), length)
+            if anchors is not None:
+                bit = found[3] % np.uint64(FILTER_BITS)
+                byte = np.frombuffer(anchors, np.uint8)[bit >> np.uint64(3)]
+                found = tuple(column[byte >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1] for column in found)
+            row, begin, size, anchor, content = found
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(row)), pa.array(begin.astype(np.int32)), pa.array(size.astype(np.int32)),
                  pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
@@ -83,6 +93,23 @@ def find_stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
     return docs.mapInArrow(read, "doc long, begin int, size int, anchor long, content long")
 
 
+def frequent_anchors(found: DataFrame) -> bytes:
+    """A filter that every anchor passes which occurs more than once: a bit for each, FILTER_BITS in all.
+
+    Its size is fixed. The more anchors there are, the more pass that occur once; they are told apart later.
+    """
+    bit = F.expr(f"anchor & {FILTER_BITS - 1}")
+    often = found.groupBy("anchor").count().where("count > 1")
+    # Spark numbers the buckets from 1 for positions above 0.
+    parts = often.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")).collect()
+    out = bytearray(FILTER_BITS // 8)
+    for part in parts:
+        start = (part["bucket"] - 1) * len(part["bits"])
+        out[start:start + len(part["bits"])] = part["bits"]
+    return bytes(out)
+
+
 def repeated_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each text the spans that repeated runs of ``length`` bytes cover, from the order of all suffixes."""
     joined, begins = bytearray(), []
@@ -175,9 +202,12 @@ def cut_pieces(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
     """Spans (``doc``, ``start``, ``end``; bytes) of ``docs`` (``doc``, text) that repeated runs cover; they may overlap."""
-    found = find_stretches(docs, text, length)
-    kinds = (found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "begin", "size")).alias("one"))
-             .checkpoint())
+    spark = docs.sparkSession
+    often = frequent_anchors(find_stretches(docs.select("doc", text), text, length))
+    path = f"{require_checkpoint_dir(spark)}/stretches-{uuid.uuid4().hex}"
+    find_stretches(docs, text, length, often).write.parquet(path)
+    found = spark.read.parquet(path)
+    kinds = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "begin", "size")).alias("one"))
     anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     whole = (found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("doc", F.col("begin").alias("start"), (F.col("begin") + F.col("size")).alias("end")))
