@@ -8,7 +8,7 @@ the runs are first brought together:
    have equal anchors. Consecutive runs with one anchor form a stretch.
 2. Anchors that occur once are done with. Stretches with equal content are repeats as a whole, and one of them stands
    for all.
-3. What is left are stretches that share an anchor and differ elsewhere. Their suffixes are sorted; runs that stand
+3. What is left are stretches that share an anchor and differ elsewhere, some without an equal one. Their suffixes are sorted; runs that stand
    next to each other and agree in ``length`` bytes are repeats.
 """
 
@@ -208,10 +208,11 @@ def repeated_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
     find_stretches(docs, text, length, often).write.parquet(path)
     found = spark.read.parquet(path)
     kinds = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "begin", "size")).alias("one"))
-    anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    # Where every stretch has an equal one, all of them are repeats already.
+    anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     whole = (found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("doc", F.col("begin").alias("start"), (F.col("begin") + F.col("size")).alias("end")))
-    mixed = (kinds.join(anchors.where("kinds > 1"), "anchor")
+    mixed = (kinds.join(anchors, "anchor")
              .select("anchor", (F.col("kinds") > SORTED_STRETCHES).alias("many"), "one.*"))
     pieces = cut_pieces(docs, mixed, text).checkpoint()
     return (whole.unionByName(sort_stretches(pieces.where("not many"), length))

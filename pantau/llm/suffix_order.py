@@ -49,6 +49,23 @@ def lyndon_groups(text: list[int]) -> tuple[list[int], list[int]]:
     end = n
     while end > 0:
         start = group[members[end - 1]]
+        if end - start == 1:  # most groups: at most one suffix moves up
+            at = members[start]
+            left = at - 1
+            while left >= 0 and group[left] >= start:
+                left = before[left]
+            before[at] = left
+            end = start
+            if left >= 0:
+                old = group[left]
+                last = ends[old] - 1
+                if last > old:
+                    other, slot = members[last], place[left]
+                    members[slot], members[last] = other, left
+                    place[other], place[left] = slot, last
+                    group[left] = last
+                    ends[last], ends[old] = last + 1, last
+            continue
         followers: dict[int, int] = {}
         for at in sorted(members[start:end]):
             left = at - 1
