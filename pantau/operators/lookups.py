@@ -63,22 +63,6 @@ def kepsek_recipient(t: Tables) -> DataFrame:
             .agg(F.min("user_id").alias("recipient_id")).where(F.col("recipient_id").isNotNull()))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else left to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the size of ``df``; beyond the bound the join falls back to the planner's
-    own choice.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Most aspects a school defines; the lookup is broadcast only while it stays within this bound.
-MAX_ASPECTS = 1000
-
-
 def aspect_lookup(t: Tables) -> DataFrame:
-    """The aspects table, broadcast when its size is within the bound (checked once per bundle)."""
-    return t.derived("aspect_lookup", lambda tables: bounded_broadcast(tables.aspects, MAX_ASPECTS))
+    """The aspects table; how it is joined is left to adaptive execution, which knows its size."""
+    return t.aspects

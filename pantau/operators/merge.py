@@ -22,17 +22,18 @@ def last_per_key(changes: DataFrame, key: list[str], payload: list[str]) -> Data
 
 
 def keyed_merge(table: DataFrame, changes: DataFrame, key: list[str], payload: list[str], id_col: str,
-                created_col: str | None, now) -> tuple[DataFrame, DataFrame]:
+                created_col: str | None, now, ids_from: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge ``changes`` (seq, key, payload) into ``table``.
 
     Returns the new table (same columns as ``table``) and the changed rows as
-    stored (for follow-up checks such as alerts).
+    stored (for follow-up checks such as alerts). If ``table`` is only the part
+    that the changes touch, ``ids_from`` is the whole table, whose ids go on.
     """
     latest = last_per_key(changes, key, payload)
     cur = table.select(*key, F.col(id_col).alias("_old_id"),
                        *([F.col(created_col).alias("_old_created")] if created_col else []))
     joined = latest.join(cur, key, "left")
-    inserts = assign_ids(joined.where(F.col("_old_id").isNull()), "seq", "_new_id", max_id(table, id_col))
+    inserts = assign_ids(joined.where(F.col("_old_id").isNull()), "seq", "_new_id", max_id(table if ids_from is None else ids_from, id_col))
     updates = joined.where(F.col("_old_id").isNotNull()).withColumn("_new_id", F.col("_old_id"))
     changed = updates.unionByName(inserts)
     ts = F.lit(now).cast("timestamp_ntz")

@@ -1,39 +1,35 @@
-"""Pairing every row of a small side with every row of a large side.
+"""Pairing every row of one side with every row of another.
 
 Some outputs are defined as such a product, e.g. the principal's visibility
-of every student. Joining on a constant key would send the whole large side
-to one task; instead the large side keeps its spread over ``buckets`` hash
-buckets and the small side is replicated once per bucket, so the work is
-split evenly across tasks whatever the size of either side.
+of every student. Joining on a constant key would send both sides to one task.
+Instead the tasks form a grid: each row of the left side belongs to one line of
+the grid and is copied to its columns, each row of the right side belongs to
+one column and is copied to its lines. Every pair then meets in exactly one cell, and
+neither side is copied more often than the grid is wide, however large it is.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_product(small: DataFrame, large: DataFrame, large_key: str, buckets: int) -> DataFrame:
-    """Every (small row, large row) pair, computed as an equi-join on a spread bucket."""
-    buckets = max(1, int(buckets))
-    left = small.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    right = large.withColumn("_bucket", F.pmod(F.xxhash64(F.col(large_key)), F.lit(buckets)).cast("int"))
-    return left.join(right, "_bucket").drop("_bucket")
-
-
-def default_buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-# Most rows the replicated side may grow to; the bucket count is lowered for large small sides.
-REPLICATION_BUDGET = 20_000_000
+def grid_width(df: DataFrame) -> int:
+    """Lines and columns of the grid: together about as many cells as shuffle partitions."""
+    return max(1, isqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
 
 
-def spread_buckets(small: DataFrame, large: DataFrame) -> int:
-    """Buckets for a spread product: the shuffle width, but replicating ``small`` to at most the budget.
+def spread_product(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                   on: list[str] | None = None) -> DataFrame:
+    """Every (left row, right row) pair that agrees in the columns ``on`` (all pairs without any).
 
-    Counting the small side is one cheap job; with many small rows the fan-out
-    drops towards one bucket, where the join is an ordinary equi-join.
+    The keys only spread the rows; they should have many values.
     """
-    n = max(1, small.count())
-    return max(1, min(default_buckets(large), REPLICATION_BUDGET // n))
+    width = grid_width(left)
+    own = lambda key: F.pmod(F.xxhash64(F.col(key)), F.lit(width)).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
+    lines = left.withColumn("_line", own(left_key)).withColumn("_column", each)
+    columns = right.withColumn("_column", own(right_key)).withColumn("_line", each)
+    return lines.join(columns, ["_line", "_column", *(on or [])]).drop("_line", "_column")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantau.operators.pairs import spread_buckets, spread_product
+from pantau.operators.pairs import spread_product
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
 
@@ -22,8 +22,8 @@ def visibility_pairs(t: Tables) -> DataFrame:
         acc = tables.accounts.where(F.col("active"))
         students = tables.students.select("student_id", "class_id")
         everyone = acc.where(F.col("role").isin("admin", "kepsek")).select(F.col("user_id").alias("viewer_id"))
-        all_pairs = spread_product(everyone, students.select("student_id"), "student_id",
-                                   spread_buckets(everyone, students))
+        # Both sides are distinct before they are paired, so the product itself needs no further shuffle.
+        all_pairs = spread_product(everyone.distinct(), students.select("student_id").distinct(), "viewer_id", "student_id")
         teachers = (acc.where((F.col("role") == "guru") & F.col("teacher_id").isNotNull())
                     .select(F.col("user_id").alias("viewer_id"), "teacher_id"))
         taught_classes = (teachers.join(tables.class_teachers.select("teacher_id", "class_id"), "teacher_id")
@@ -33,7 +33,7 @@ def visibility_pairs(t: Tables) -> DataFrame:
         guardians = acc.where(F.col("role") == "wali").select(F.col("user_id").alias("viewer_id"))
         linked = (tables.guardianships.select(F.col("user_id").alias("viewer_id"), "student_id")
                   .join(guardians, "viewer_id", "left_semi"))
-        return all_pairs.unionByName(taught).unionByName(linked).distinct()
+        return all_pairs.unionByName(taught.unionByName(linked).distinct())
     return t.derived("visibility", build)
 
 

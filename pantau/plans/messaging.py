@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pantau.functions.periods import DEFAULT_AS_OF, DEFAULT_NOW, as_date, as_timestamp
 from pantau.functions.rounding import percent_rounded
 from pantau.functions.text import joined_sorted_distinct
-from pantau.operators.pairs import spread_buckets
+from pantau.operators.pairs import spread_product
 from pantau.operators.sequence import number_within_key
 from pantau.plans.access import first_children, teacher_guardian_links
 from pantau.plans.job import job
@@ -41,14 +41,6 @@ def _viewer_set(t: Tables, viewers, as_of) -> DataFrame:
     return acc.select(F.col("user_id").alias("viewer_id"), F.col("role").alias("viewer_role"), "teacher_id")
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def _replicated(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-
-
 @job
 def inbox(t: Tables) -> DataFrame:
     """Every received message with sender, student name and the recipient's unread total."""
@@ -136,16 +128,13 @@ def announcement_reach(t: Tables) -> DataFrame:
 def _addressed(t: Tables, viewers: DataFrame) -> DataFrame:
     """(viewer, sent announcement) pairs where the target is 'semua' or the viewer's role.
 
-    Announcements are replicated over hash buckets of the viewers and joined on
-    (role, bucket), so a role with many viewers is spread over many tasks.
+    A role with many viewers or announcements is spread over many tasks.
     """
     sent = t.announcements.where(F.col("status") == "Terkirim")
     roles = F.when(F.col("target_role") == "semua", F.array(*[F.lit(r) for r in ("admin", "kepsek", "guru", "wali")])
                    ).otherwise(F.array(F.col("target_role")))
     ann = sent.select("*", F.explode(roles).alias("viewer_role"))
-    buckets = spread_buckets(ann, viewers)
-    pairs = _replicated(ann, buckets).join(_bucketed(viewers, "viewer_id", buckets), ["viewer_role", "_b"]).drop("_b")
-    return pairs
+    return spread_product(ann, viewers, "announcement_id", "viewer_id", on=["viewer_role"])
 
 
 @job
@@ -247,9 +236,7 @@ def contacts(t: Tables, viewers=None, as_of=DEFAULT_AS_OF) -> DataFrame:
                      .select("viewer_id", "viewer_role", F.col("teacher_user_id").alias("contact_id"))
                      .join(active.where(F.col("contact_role") == "guru").select("contact_id"), "contact_id",
                            "left_semi"))
-    buckets = spread_buckets(others, active)
-    everyone = (_replicated(others, buckets).join(_bucketed(active.select("contact_id"), "contact_id", buckets), "_b")
-                .drop("_b"))
+    everyone = spread_product(others, active.select("contact_id"), "viewer_id", "contact_id")
     pairs = (guru_guardians.unionByName(guru_msgs).unionByName(wali_teachers).unionByName(everyone)
              .select("viewer_id", "viewer_role", "contact_id").distinct()
              .where(F.col("viewer_id") != F.col("contact_id"))

@@ -38,7 +38,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 
 # Longest allowed text, in characters.
 MAX_LENGTH: dict[tuple[str, str], int] = {
-    ("accounts", "name"): 100, ("accounts", "email"): 100, ("accounts", "phone"): 20,
+    ("aspects", "name"): 50, ("accounts", "name"): 100, ("accounts", "email"): 100, ("accounts", "phone"): 20,
     ("students", "name"): 100, ("students", "student_no"): 20, ("school_classes", "name"): 20,
     ("announcements", "title"): 200, ("messages", "subject"): 200,
 }
@@ -131,7 +131,8 @@ def violation_frames(t: Tables) -> list[DataFrame]:
         if table == "assessments":
             key = F.xxhash64("student_id", "day", "aspect_id")
         else:
-            key = F.xxhash64(*[F.col(c) for c in df.columns])
+            # A hash skips NULLs; the markers keep (NULL, 'a') apart from ('a', NULL).
+            key = F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())])
         differing = (df.where(F.col(rid).isNotNull()).groupBy(rid)
                      .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi")).where(F.col("_lo") != F.col("_hi")))
         parts.append(_rows(differing, table, "duplicate_id", rid, rid))
@@ -221,7 +222,7 @@ def write_typed_copies(t: Tables, folder: str, drop_violations: bool = False) ->
         writer = df.write.mode("errorifexists")
         if name in FACT_DAY_COLUMN:
             df = df.withColumn("month", month_key(FACT_DAY_COLUMN[name]))
-            df.repartition("month").write.mode("errorifexists").partitionBy("month").parquet(path)
+            df.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
         else:
             writer.parquet(path)
         written[name] = path

@@ -23,13 +23,13 @@ PUBLISHED_MARKER = "_PUBLISHED"
 def write_by_month(df: DataFrame, path: str, day_col: str = "day", mode: str = "errorifexists") -> str:
     """Write a fact table partitioned by the 'yyyy-MM' month of ``day_col``."""
     out = df.withColumn("month", month_key(day_col))
-    out.repartition("month").write.mode(mode).partitionBy("month").parquet(path)
+    out.hint("rebalance", "month").write.mode(mode).partitionBy("month").parquet(path)
     return path
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | list[str], mode: str = "errorifexists") -> str:
     cols = [by] if isinstance(by, str) else list(by)
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
     return path
 
 

@@ -92,6 +92,8 @@ class Tables:
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        # Tables that were handed in; they stand for the folder's, also where its partitions could be pruned.
+        self._given = frozenset(frames or ())
         for name, df in (frames or {}).items():
             self._frames[name] = check_schema(name, df) if name in SCHEMAS else df
 
@@ -124,7 +126,7 @@ class Tables:
         df = self.table(name)
         if period is None:
             return df
-        if self.folder is not None and name in FACT_DAY_COLUMN:
+        if self.folder is not None and name in FACT_DAY_COLUMN and name not in self._given:
             key = f"_partitioned:{name}"
             if key not in self._derived:
                 self._derived[key] = read_partitioned_fact(self.spark, self.folder, name)
@@ -142,7 +144,7 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables swapped, e.g. after a bulk change."""
-        merged = {n: self.table(n) for n in self._frames}
+        merged = {n: self._frames[n] for n in self._given}
         merged.update(frames)
         out = Tables(self.spark, self.folder, merged)
         return out

@@ -34,6 +34,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _days(rows: DataFrame) -> list:
+    """The days that a micro-batch touches, as values: with them the scan reads only their partitions.
+
+    There are at most as many as calendar days in the feed.
+    """
+    return [r["day"] for r in rows.select("day").distinct().collect()]
+
+
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, merge) -> None:
     """Merge a batch of versions into the day-partitioned table at ``path`` (created when absent).
 
@@ -44,14 +52,13 @@ def merge_into(spark: SparkSession, batch: DataFrame, path: str, merge) -> None:
     reduced = merge(batch)
     columns = reduced.columns
     if _exists(spark, path):
-        touched = reduced.select("day").distinct()
         stored = StructType(list(reduced.schema.fields))
-        old = spark.read.schema(stored).parquet(path).join(touched, "day", "left_semi").select(*columns)
+        old = spark.read.schema(stored).parquet(path).where(F.col("day").isin(_days(reduced))).select(*columns)
         # Materialise before overwriting: the new partitions must not be computed from files being replaced.
         merged = merge(old.unionByName(reduced.select(*columns))).checkpoint(eager=True)
     else:
         merged = reduced
-    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
@@ -133,7 +140,7 @@ def attendance_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_submission_stream(spark: SparkSession, tables_folder: str, source: str, kind: str, out_path: str,
                             checkpoint: str, alerts_path: str | None = None, files_per_batch: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, rejects_path: str | None = None) -> StreamingQuery:
     """Apply nested daily submissions arriving as JSON files to a stored current fact table.
 
     Each file line is one submission: ``submission_id``, ``actor_id`` and the
@@ -142,7 +149,8 @@ def start_submission_stream(spark: SparkSession, tables_folder: str, source: str
     partitions it touches of the current table at ``out_path`` (seeded from
     ``tables_folder`` on the first batch). Attendance batches also write the
     alerts they raise, one folder per batch that a replay overwrites, and never
-    alert a (student, day) that an earlier batch alerted.
+    alert a (student, day) that an earlier batch alerted. Refused forms and items go to
+    ``rejects_path`` with a reason, if given.
     """
     from pantau.plans import submissions
     from pantau.sources.tables import load_tables
@@ -163,26 +171,28 @@ def start_submission_stream(spark: SparkSession, tables_folder: str, source: str
         return current_scores(t.assessments) if kind == "scores" else current_attendance(t.attendance)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        items, _ = submissions.flatten_submissions(batch, kind)
+        items, refused = submissions.flatten_submissions(batch, kind)
         now = F.current_timestamp().cast("timestamp_ntz")
-        cur = current().checkpoint(eager=True)
+        cur = current()
+        # The first batch writes the seeded table whole; later ones read and rewrite only the days they touch.
+        days = _days(items.select(F.col("tanggal").try_cast("date").alias("day"))) if _exists(spark, out_path) else None
         if kind == "scores":
-            merged, _ = submissions.upsert_assessments(t, cur, items, now)
+            new, bad = submissions.upsert_assessments(t, cur, items, now, days=days)
         else:
             sent = None
             if alerts_path and _exists(spark, alerts_path):
-                sent = spark.read.parquet(alerts_path).select("student_id", "day")
-            merged, alerts, _ = submissions.upsert_attendance(t, cur, items, now, sent_alerts=sent)
+                # A replayed batch must not take its own first run's alerts for earlier ones.
+                sent = (spark.read.schema("student_id long, day date, batch long").parquet(alerts_path)
+                        .where(F.col("batch") < epoch_id).select("student_id", "day"))
+            new, alerts, bad = submissions.upsert_attendance(t, cur, items, now, sent_alerts=sent, days=days)
             if alerts_path:
                 alerts = alerts.checkpoint(eager=True)
                 alerts.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch={epoch_id}"))
-        # The first batch writes the seeded table whole; later ones rewrite only the days they changed.
-        new = merged
-        if _exists(spark, out_path):
-            touched = items.select(F.col("tanggal").cast("date").alias("day")).distinct()
-            new = new.join(touched, "day", "left_semi")
+        if rejects_path:
+            (refused.select("submission_id", F.lit(None).cast("int").alias("position"), "reason").unionByName(bad)
+             .write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch={epoch_id}")))
         new = new.checkpoint(eager=True)
-        (new.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(out_path))
 
     reader = spark.readStream.schema(schema).format("json")

@@ -85,3 +85,27 @@ def test_replaying_a_score_batch_changes_nothing(spark, small_dir):
     twice, _ = submissions.upsert_assessments(t, once, items, NOW)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == current.count() + once.join(current, ["student_id", "day", "aspect_id"], "left_anti").count()
+
+
+def test_a_malformed_day_is_refused(spark):
+    # Made-up submissions for the test; the last day does not exist.
+    one = {"siswa_id": 7, "aspek_list": [{"aspek_id": 1, "capaian": 80}]}
+    s = subs(spark, [(i, 3, {**one, "tanggal": day}) for i, day in enumerate(["2025-03-20", "20/03/2025", " ", "2025-02-30"])])
+    items, rejects = submissions.flatten_submissions(s, "scores")
+    assert [r.submission_id for r in items.collect()] == [0]
+    assert sorted((r.submission_id, r.reason) for r in rejects.collect()) == [
+        (1, "invalid_date"), (2, "missing_field"), (3, "invalid_date")]
+
+
+def test_merging_only_the_touched_days_gives_the_same_rows_and_alerts(spark):
+    t = tables(spark, accounts=[account(2, "kepsek"), account(3, "guru", teacher_id=1)], students=[student(7, 10, name="Ani")],
+               attendance=[att(1, 7, D(2025, 3, 17), "Alpha", TS(2025, 3, 17, 7)),
+                           att(2, 7, D(2025, 3, 18), "Alpha", TS(2025, 3, 18, 7))])
+    current = current_attendance(t.attendance)
+    s = subs(spark, [(1, 3, {"kelas_id": 10, "tanggal": "2025-03-19", "absensi_list": [{"siswa_id": 7, "status": "Alpha"}]})])
+    items, _ = submissions.flatten_submissions(s, "attendance")
+    whole, alerts, _ = submissions.upsert_attendance(t, current, items, NOW)
+    part, same, _ = submissions.upsert_attendance(t, current, items, NOW, days=[D(2025, 3, 19)])
+    assert [r.attendance_id for r in part.collect()] == [3]
+    assert whole.where("day = '2025-03-19'").collect() == part.collect()
+    assert alerts.collect() == same.collect() and same.count() == 1
