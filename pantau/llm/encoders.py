@@ -19,7 +19,9 @@ import pyarrow as pa
 from pantau.llm.texts import ragged_take, text_bytes
 
 #: Text that is encoded at a time: more holds more repeated words, and needs more memory.
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 8 << 20
+#: Texts that the tokenizers library is given at a time.
+ENCODED_TEXTS = 4096
 #: ASCII characters that are no white space.
 PLAIN = np.array([b > 32 and b != 127 for b in range(128)] + [False] * 128)
 
@@ -53,7 +55,9 @@ class Encoder:
             plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                      and not split.get("add_prefix_space") and not said.get("normalizer"))
             self.pieces = " " if plain else ""
-            self.encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+            # An encoding holds far more than its ids; only those of some texts are kept at a time.
+            self.encode = lambda texts: [e.ids for i in range(0, len(texts), ENCODED_TEXTS) for e in
+                                         model.encode_batch_fast(texts[i:i + ENCODED_TEXTS], add_special_tokens=False)]
         else:
             raise ValueError(f"no tokenizer library for files named *{kind}")
 
