@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +21,11 @@ from pantau.llm.texts import ragged_take, text_bytes
 
 #: Text that is encoded at a time: more holds more repeated words, and needs more memory.
 ENCODE_BYTES = 8 << 20
+#: Pieces whose ids a worker remembers from batch to batch, and the longest of them.
+KNOWN_PIECES, KNOWN_LENGTH = 600_000, 64
 #: Texts that the tokenizers library is given at a time.
 ENCODED_TEXTS = 4096
+ID_BYTES = array("I").itemsize
 #: ASCII characters that are no white space.
 PLAIN = np.array([b > 32 and b != 127 for b in range(128)] + [False] * 128)
 
@@ -39,6 +43,7 @@ class Encoder:
     """
 
     def __init__(self, content: bytes, kind: str):
+        self.known: dict[str, bytes] = {}
         if kind == ".model":
             from sentencepiece import SentencePieceProcessor
 
@@ -64,21 +69,32 @@ class Encoder:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts (one entry more than texts)."""
         found, index, first = self._encoded(texts)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // ID_BYTES
+        flat = np.frombuffer(b"".join(found), np.uint32)
         starts = np.concatenate([[0], np.cumsum(sizes[index])])[first]
         return flat[ragged_take((np.cumsum(sizes) - sizes)[index], sizes[index])], starts
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         found, index, first = self._encoded(texts)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // ID_BYTES
         return np.diff(np.concatenate([[0], np.cumsum(sizes[index])])[first])
 
-    def _encoded(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids as 4-byte numbers. Only pieces that are not remembered are encoded."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {}
+        known = self.known
+        new = [p for p in pieces if p not in known]
+        fresh = {p: array("I", ids).tobytes() for p, ids in zip(new, self.encode(new))}
+        found = [known[p] if p in known else fresh[p] for p in pieces]
+        known.update((p, ids) for p, ids in fresh.items() if len(p) <= KNOWN_LENGTH)
+        return found
+
+    def _encoded(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Ids of each distinct piece, the piece at each place, and the place where each text starts."""
         if not self.pieces:
-            return self.encode(texts.fill_null("").to_pylist()), np.arange(len(texts)), np.arange(len(texts) + 1)
+            return self._ids_of(texts.fill_null("").to_pylist()), np.arange(len(texts)), np.arange(len(texts) + 1)
         cut, first = cut_at_spaces(texts)
         coded = cut.dictionary_encode()
         pieces, index = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -88,7 +104,7 @@ class Encoder:
             own = [pieces[index[i]] for i in leading]
             index[leading] = len(pieces) + np.arange(len(leading))
             pieces = [p.removeprefix(" ") for p in pieces] + own
-        return self.encode(pieces), index, first
+        return self._ids_of(pieces), index, first
 
 
 @lru_cache(maxsize=2)
