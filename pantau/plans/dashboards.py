@@ -47,7 +47,7 @@ def admin_overview(t: Tables) -> DataFrame:
         F.count(F.when(F.col("active"), 1)).alias("teachers"),
         F.count(F.when(F.col("specialty") == "Terapis", 1)).alias("therapists"))
     cl = t.school_classes.agg(F.count(F.when(F.col("active"), 1)).alias("classes"))
-    # The settings table is not part of the snapshot, so the last backup time is unknown.
+    # Settings are not loaded, so the last backup time is unknown.
     return _one_row(st, te, cl).withColumn("last_backup", F.lit(None).cast("string"))
 
 
