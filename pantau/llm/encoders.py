@@ -20,11 +20,11 @@ import pyarrow as pa
 from pantau.llm.texts import ragged_take, text_bytes
 
 #: Text that is encoded at a time: more holds more repeated words, and needs more memory.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 #: Pieces whose ids a worker remembers from batch to batch, and the longest of them.
-KNOWN_PIECES, KNOWN_LENGTH = 600_000, 64
+KNOWN_PIECES, KNOWN_LENGTH = 300_000, 64
 #: Texts that the tokenizers library is given at a time.
-ENCODED_TEXTS = 4096
+ENCODED_TEXTS = 1024
 ID_BYTES = array("I").itemsize
 #: ASCII characters that are no white space.
 PLAIN = np.array([b > 32 and b != 127 for b in range(128)] + [False] * 128)
@@ -44,6 +44,7 @@ class Encoder:
 
     def __init__(self, content: bytes, kind: str):
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         if kind == ".model":
             from sentencepiece import SentencePieceProcessor
 
@@ -81,14 +82,19 @@ class Encoder:
         return np.diff(np.concatenate([[0], np.cumsum(sizes[index])])[first])
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        """Each piece's ids as 4-byte numbers. Only pieces that are not remembered are encoded."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        fresh = {p: array("I", ids).tobytes() for p, ids in zip(new, self.encode(new))}
-        found = [known[p] if p in known else fresh[p] for p in pieces]
-        known.update((p, ids) for p, ids in fresh.items() if len(p) <= KNOWN_LENGTH)
+        """Each piece's ids as 4-byte numbers. Only pieces that are not remembered are encoded.
+
+        When half of the room is full, that half becomes the older one. Pieces
+        that recur move on to the new half; the others are forgotten with theirs.
+        """
+        if len(self.known) > KNOWN_PIECES // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        found = [known.get(p) or older.get(p) for p in pieces]
+        new = [p for p, ids in zip(pieces, found) if ids is None]
+        fresh = iter([array("I", ids).tobytes() for ids in self.encode(new)])
+        found = [next(fresh) if ids is None else ids for ids in found]
+        known.update((p, ids) for p, ids in zip(pieces, found) if len(p) <= KNOWN_LENGTH)
         return found
 
     def _encoded(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:

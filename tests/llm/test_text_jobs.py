@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from pantau.llm import languages, mixing, simhash_groups, tiling, token_counts, token_files, toxicity, wrappers
+from pantau.llm import encoders, languages, mixing, simhash_groups, tiling, token_counts, token_files, toxicity, wrappers
 from pantau.llm.boundaries import Boundaries
 from pantau.llm.encoders import tokenizer_path
 from pantau.llm.repeats import remove_repeats
@@ -137,3 +139,13 @@ def test_empty_tables(spark):
     assert tiling.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert languages.identify(docs, languages.learn_profiles(spark.createDataFrame([], "doc_id long, text string, lang string"))).count() == 0
     assert toxicity.score(docs, toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(encoders, "KNOWN_PIECES", 4)
+    with open(tokenizer_path("byte_bpe_50k.json"), "rb") as file:
+        content = file.read()
+    found, library = encoders.Encoder(content, ".json"), Tokenizer.from_str(content.decode())
+    for text in ["one two three four", "", "five one six", "two seven one", "one two three four"]:
+        ids, _ = found.ids(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
