@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantau.functions.text import is_blank
+from pantau.operators import facts
 from pantau.operators.lookups import teacher_accounts
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
@@ -102,3 +103,34 @@ def flatten_plan_goals(t: Tables) -> DataFrame:
                     F.col("g.target").alias("target"), F.col("g.progress").alias("progress"),
                     F.col("g.status").alias("goal_status"), F.col("g.note").alias("note"),
                     F.col("g.updated_at").alias("updated_at"))
+
+
+def _semester_start(school_year: str, semester: str) -> F.Column:
+    """First day of a semester of school year 'Y1/Y2': 1 July of Y1 or 1 January of Y2; NULL for other values."""
+    real = F.col(school_year).rlike(r"^\d{4}/\d{4}$")
+    first = F.concat(F.substring(school_year, 1, 4), F.lit("-07-01"))
+    second = F.concat(F.substring(school_year, 6, 4), F.lit("-01-01"))
+    return (F.when(real & (F.col(semester) == "1"), first).when(real & (F.col(semester) == "2"), second)
+            .try_cast("date"))
+
+
+@job
+def goal_evidence(t: Tables) -> DataFrame:
+    """Per plan goal: the scores measured in its aspect during the plan's semester, beside the reported progress.
+
+    Scores are reduced to one row per student, aspect and semester before the
+    join, so goals that share an aspect don't multiply score rows.
+    """
+    half = F.make_date(F.year("day"), F.when(F.month("day") >= 7, 7).otherwise(1), F.lit(1))
+    measured = (facts.scores(t).groupBy("student_id", "aspect_id", half.alias("_start"))
+                .agg(F.count(F.lit(1)).alias("score_count"), F.avg("score").alias("mean_score"),
+                     (F.max_by("score", "day") - F.min_by("score", "day")).alias("_change")))
+    goals = t.plans.select("plan_id", "student_id", _semester_start("school_year", "semester").alias("_start"),
+                           F.posexplode("goals").alias("position", "g"))
+    goals = goals.select("plan_id", "position", "student_id", F.col("g.id").alias("goal_id"),
+                         F.col("g.aspect_id").alias("aspect_id"), F.col("g.progress").alias("progress"),
+                         F.col("g.status").alias("status"), "_start")
+    return goals.join(measured, ["student_id", "aspect_id", "_start"], "left").select(
+        "plan_id", "position", "student_id", "goal_id", "aspect_id", "progress", "status",
+        F.coalesce("score_count", F.lit(0)).cast("long").alias("score_count"), "mean_score",
+        F.when(F.col("score_count") > 1, F.col("_change")).cast("int").alias("change"))

@@ -207,3 +207,38 @@ def class_capacity_check(t: Tables) -> DataFrame:
 __all__ = ["student_roster", "student_profiles", "class_roster", "class_details", "user_directory",
            "teacher_workload", "teacher_classes", "teacher_performance", "class_capacity_check",
            "unread_counts"]
+
+
+def _lists(rows: DataFrame, name: str, *fields) -> DataFrame:
+    """Per student the list ``name`` of structs, ordered by their first fields."""
+    return rows.groupBy("student_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+
+@job
+def student_dossier(t: Tables) -> DataFrame:
+    """Each student's whole record in one nested row, for transfers and archives.
+
+    Holds the profile, every guardian link, all current scores and attendance
+    records and the learning plans; a list without entries is empty.
+    """
+    cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
+    links = t.guardianships.join(t.accounts.select("user_id", "name"), "user_id", "left")
+    lists = {
+        "guardians": _lists(links, "guardians", "link_id", "user_id", "name", "relationship", "is_primary"),
+        "scores": _lists(facts.full_scores(t), "scores", "day", "aspect_id", "score", "note", "teacher_id"),
+        "attendance": _lists(facts.attendance(t), "attendance", "day", "status", "remark", "class_id"),
+        "plans": _lists(t.plans, "plans", "plan_id", "school_year", "semester", "status", "target_main",
+                        F.coalesce(F.size("goals"), F.lit(0)).alias("goal_count")),
+    }
+    out = t.students.join(cls, "class_id", "left")
+    for rows in lists.values():
+        out = out.join(rows, "student_id", "left")
+    return out.select("student_id", "student_no", "name", "birth_date", "gender", "special_need", "active",
+                      "class_name", *[F.coalesce(F.col(c), F.array().cast(rows.schema[c].dataType)).alias(c)
+                                      for c, rows in lists.items()])
+
+
+def write_student_dossiers(t: Tables, path: str) -> str:
+    """Write the dossiers as JSON lines, one student each, to ``path`` (a new location)."""
+    student_dossier(t).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    return path
