@@ -47,8 +47,8 @@ def admin_overview(t: Tables) -> DataFrame:
         F.count(F.when(F.col("active"), 1)).alias("teachers"),
         F.count(F.when(F.col("specialty") == "Terapis", 1)).alias("therapists"))
     cl = t.school_classes.agg(F.count(F.when(F.col("active"), 1)).alias("classes"))
-    # Settings are not loaded, so the last backup time is unknown.
-    return _one_row(st, te, cl).withColumn("last_backup", F.lit(None).cast("string"))
+    backup = t.settings.where(F.col("key") == "last_backup").agg(F.max("value").alias("last_backup"))
+    return _one_row(st, te, cl, backup)
 
 
 @job

@@ -83,6 +83,20 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Tables of the school office. A snapshot may lack them; they then count as empty.
+OFFICE_TABLES: dict[str, StructType] = {
+    "settings": _schema(("setting_id", L), ("key", S), ("value", S), ("description", S), ("updated_at", TS)),
+    "calendar": _schema(
+        ("event_id", L), ("title", S), ("description", S), ("day", D), ("start_time", S), ("end_time", S),
+        ("location", S), ("kind", S), ("created_by", L), ("created_at", TS),
+    ),
+    "reports": _schema(
+        ("report_id", L), ("title", S), ("kind", S), ("period", S), ("class_id", L), ("created_by", L),
+        ("file_path", S), ("student_count", I), ("class_count", I), ("status", S), ("created_at", TS),
+    ),
+}
+SCHEMAS.update(OFFICE_TABLES)
+
 # Fact tables are written partitioned by the month of this date column.
 FACT_DAY_COLUMN: dict[str, str] = {"assessments": "day", "attendance": "day"}
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantau.sources.schemas import FACT_DAY_COLUMN, SCHEMAS, TABLE_NAMES
+from pantau.sources.schemas import FACT_DAY_COLUMN, OFFICE_TABLES, SCHEMAS, TABLE_NAMES
 
 
 class SchemaMismatch(ValueError):
@@ -47,6 +47,11 @@ def _modified(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(p).getModificationTime())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The checked scan of one table, with the ``month`` partition column when stored by month.
 
@@ -103,7 +108,8 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.folder is None:
+            if self.folder is None or (name in OFFICE_TABLES
+                                       and not _exists(self.spark, table_path(self.folder, name))):
                 if name in SCHEMAS:
                     self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
                 else:

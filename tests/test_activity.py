@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pantau.plans import activity
+from pantau.plans import activity, dashboards
+from tests.frames import D, account, student, tables
 
 
 def test_approximate_active_accounts(spark, medium_dir, odd_dir):
@@ -26,3 +27,29 @@ def test_login_fields_replaced_only_for_accounts_with_logins(spark, odd_dir):
     assert updated.count() == t.accounts.count()
     got = updated.join(logins.select("user_id", F.col("last_login").alias("ll")), "user_id")
     assert got.where(~F.col("last_login").eqNullSafe(F.col("ll"))).count() == 0
+
+
+def test_calendar_of_a_month_and_next_events(spark):
+    days = {1: D(2025, 3, 1), 2: D(2025, 3, 31), 3: D(2025, 4, 2), 4: D(2025, 4, 3), 5: D(2025, 5, 1), 6: D(2024, 3, 9)}
+    t = tables(spark, accounts=[account(1, "admin", name="Ani")], calendar=[
+        dict(event_id=i, title=f"event {i}", day=day, created_by=1 if i < 3 else None) for i, day in days.items()])
+    rows = {r.event_id: (r.in_month, r.is_next, r.creator_name) for r in activity.calendar_events(t).collect()}
+    assert rows == {1: (True, False, "Ani"), 2: (True, True, "Ani"), 3: (False, True, None), 4: (False, True, None)}
+
+
+def test_who_sees_which_report(spark):
+    t = tables(
+        spark, accounts=[account(1, "admin"), account(2, "guru"), account(3, "wali"), account(4, "wali")],
+        students=[student(10, 7), student(11, 7), student(12, None)],
+        guardianships=[dict(link_id=i, student_id=s, user_id=u) for i, (s, u) in enumerate([(10, 3), (11, 3), (12, 4)])],
+        reports=[dict(report_id=1, created_by=1, class_id=7, file_path="a.pdf"), dict(report_id=2, created_by=2, class_id=7),
+                 dict(report_id=3, created_by=2, file_path="b.pdf"), dict(report_id=4, created_by=99)])
+    seen = sorted((r.report_id, r.viewer_role, r.viewer_id) for r in activity.report_catalog(t).collect())
+    assert seen == [(1, "guru", None), (1, "kepsek", None), (1, "wali", 3), (2, "admin", None), (2, "guru", None),
+                    (2, "kepsek", None), (3, "admin", None), (3, "guru", None), (3, "kepsek", None)]
+
+
+def test_last_backup_is_read_from_the_settings(spark):
+    settings = [dict(setting_id=1, key="last_backup", value="2025-03-30 23:15:00"), dict(setting_id=2, key="x", value="z")]
+    assert dashboards.admin_overview(tables(spark, settings=settings)).first().last_backup == "2025-03-30 23:15:00"
+    assert dashboards.admin_overview(tables(spark)).first().last_backup is None
