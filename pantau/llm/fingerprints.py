@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 LANES = (1 << 32) | 1
 #: Letters from which on a longer term weighs no more. Short words are common and say less.
 FULL_WEIGHT = 24
-#: First bit and width of the blocks that the search cuts each half of a fingerprint into.
-BLOCKS = [(0, 22), (22, 21), (43, 21)]
+#: Bits in which the fingerprints of near copies differ at most: texts that share four fifths of their runs of five
+#: words were found up to 23 bits apart (half of them over 9), unrelated ones from 32 on.
+NEAR = 23
 
 
 def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -66,26 +67,48 @@ def likeness(a: tuple[str, str], b: tuple[str, str]) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * F.lit(3.141592653589793 / 128)))
 
 
-def block_tables(prints: DataFrame) -> DataFrame:
-    """``prints`` once for each pair of the six blocks, under these two blocks' bits (``table``, ``block``)."""
-    blocks = [F.shiftrightunsigned(half, start).bitwiseAND(F.lit((1 << width) - 1))
-              for half in ("high", "low") for start, width in BLOCKS]
-    tables = F.array(*[F.struct(F.lit(i).alias("table"), F.shiftleft(blocks[a], 22).bitwiseOR(blocks[b]).alias("block"))
-                       for i, (a, b) in enumerate(combinations(range(6), 2))])
-    return prints.select("*", F.explode(tables).alias("_t")).select(*prints.columns, "_t.table", "_t.block")
+def blocks_within(radius: int) -> list[tuple[str, int, int, int]]:
+    """Blocks of a fingerprint (half, first bit, width), each with a number of bits: two fingerprints at most
+    ``radius`` bits apart differ in no more than these in at least one of the blocks."""
+    widths = [22, 21, 21] if radius < 18 else [16] * 4
+    places = [(half, sum(widths[:i]), width) for half in ("high", "low") for i, width in enumerate(widths)]
+    # If every block differed in one bit more than its number, that would be radius + 1 bits in all.
+    spare = [(radius + 1 + i) // len(places) - 1 for i in range(len(places))]
+    return [(*place, bits) for place, bits in zip(places, spare) if bits >= 0]
 
 
-def count_near(queries: DataFrame, prints: DataFrame, radius: int = 4) -> DataFrame:
+def at_blocks(prints: DataFrame, blocks: list[tuple[str, int, int, int]], flipped: bool) -> DataFrame:
+    """``prints`` once for each block (``table``) under its bits (``block``); if ``flipped``, also under all
+    values that differ from them in as many bits as the block may."""
+    flips = {(width, bits): F.array(*[F.lit(sum(1 << b for b in some)) for n in range(bits + 1) for some in combinations(range(width), n)])
+             for _, _, width, bits in blocks} if flipped else {}
+
+    def values(half: str, start: int, width: int, bits: int) -> Column:
+        own = F.shiftrightunsigned(half, start).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
+        return F.transform(flips[width, bits], lambda flip: own.bitwiseXOR(flip)) if flipped else F.array(own)
+
+    tables = F.array(*[F.struct(F.lit(i).alias("table"), values(*block).alias("values")) for i, block in enumerate(blocks)])
+    each = prints.withColumn("_t", F.explode(tables))
+    return each.select(*prints.columns, F.col("_t.table").alias("table"), F.explode("_t.values").alias("block"))
+
+
+def count_near(queries: DataFrame, prints: DataFrame, radius: int = NEAR) -> DataFrame:
     """For each fingerprint (``high``, ``low``) of ``queries`` the number of rows of ``prints`` at most ``radius`` bits
     away (``n_near``), itself included.
 
-    Fingerprints that differ in at most 4 bits agree in two of six blocks, so
-    they meet in one of 15 tables. Equal fingerprints are looked up once.
+    No near fingerprint is missed: it agrees with the asked one in a block but
+    for two bits at most, and all values that near are looked up. Only the asked
+    ones are multiplied by that. Equal fingerprints are looked up once.
     """
-    if not 0 <= radius <= 4:
-        raise ValueError("radii from 0 to 4 bits are covered")
-    stored = block_tables(prints.groupBy("high", "low").count()).withColumnsRenamed({"high": "_high", "low": "_low"})
-    asked = block_tables(queries.select("high", "low").distinct())
-    found = (asked.join(stored, ["table", "block"]).where(distance(("high", "low"), ("_high", "_low")) <= radius)
-             .groupBy("high", "low", "_high", "_low").agg(F.max("count").alias("count")))
+    if not 0 <= radius <= 23:
+        raise ValueError("radii from 0 to 23 bits are covered")
+    blocks = blocks_within(radius)
+    stored = at_blocks(prints.groupBy("high", "low").count(), blocks, False).withColumnsRenamed({"high": "_high", "low": "_low"})
+    asked = at_blocks(queries.select("high", "low").distinct(), blocks, True)
+    # Two fingerprints can meet in several blocks; the first of these counts.
+    meet = [F.when(F.bit_count(F.shiftrightunsigned(F.col(half).bitwiseXOR(F.col(f"_{half}")), start)
+                               .bitwiseAND(F.lit((1 << width) - 1))) <= bits, i)
+            for i, (half, start, width, bits) in enumerate(blocks)]
+    found = asked.join(stored, ["table", "block"]).where(
+        (distance(("high", "low"), ("_high", "_low")) <= radius) & (F.coalesce(*meet) == F.col("table")))
     return found.groupBy("high", "low").agg(F.sum("count").alias("n_near"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pantau.llm import encoders, languages, mixing, simhash_groups, tiling, token_counts, token_files, toxicity, wrappers
+from pantau.llm import encoders, fingerprints, languages, mixing, simhash_groups, tiling, token_counts, token_files, toxicity, wrappers
 from pantau.llm.boundaries import Boundaries
 from pantau.llm.encoders import tokenizer_path
 from pantau.llm.repeats import remove_repeats
@@ -89,6 +89,27 @@ def test_near_fingerprints_are_grouped_like_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in simhash_groups.group_near(rows).collect()} == dict(enumerate(group))
 
 
+def test_near_fingerprints_are_counted_like_all_pairs(spark):
+    rng = random.Random(4)
+    prints = [0, 0]
+    for _ in range(8):
+        prints.append(rng.getrandbits(128))
+        prints += [prints[-1] ^ sum(1 << b for b in rng.sample(range(128), n)) for n in range(1, 30)]
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    rows = spark.createDataFrame([(signed(p >> 64), signed(p % (1 << 64))) for p in prints], "high long, low long")
+    for radius in (0, 4, 17, 23):
+        found = {(r.high % (1 << 64)) << 64 | r.low % (1 << 64): r.n_near for r in fingerprints.count_near(rows, rows, radius).collect()}
+        assert found == {p: sum((p ^ q).bit_count() <= radius for q in prints) for p in prints}
+
+
+def test_copies_with_a_few_other_words_are_near(spark):
+    text = prose(11, 200).split()
+    texts = [" ".join(text), " ".join([*text[:60], "another", *text[61:140], "word", *text[141:]]), prose(12, 200)]
+    prints = fingerprints.fingerprints(frame(spark, texts), ["doc_id"]).checkpoint()
+    near = fingerprints.count_near(prints, prints)
+    assert [r.n_near for r in prints.join(near, ["high", "low"]).orderBy("doc_id").collect()] == [2, 2, 1]
+
+
 def test_reordered_leaks_are_found_and_others_left(spark):
     item = prose(9, 40).split()
     reordered = " ".join(item[20:] + ["between"] + item[:20]).upper()
