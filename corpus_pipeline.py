@@ -3,7 +3,8 @@
 Each stage is a function of a session, the documents that the stage before
 left, and the folder with the tables. ``run`` writes every stage's documents to
 the shared folder in ``spark.checkpoint.dir`` and reads them again, so a later
-stage never repeats an earlier one.
+stage never repeats an earlier one. Ids of documents may be missing or repeated:
+rows are told apart by a stored number, ``_row``.
 """
 
 from __future__ import annotations
@@ -18,18 +19,26 @@ from pantau.llm.texts import read_table
 from pantau.session import require_checkpoint_dir
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for each row (``_row``), unless an earlier stage has numbered them."""
+    return docs if "_row" in docs.columns else docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic."""
+    """Documents that are more likely harmless than toxic, numbered for the stages that read them."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
     scored = toxicity.score(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, model)
-    kept = scored.where(F.col("score") < 0.5).drop("score")
+    kept = scored.where(F.col("score") < 0.5).drop("score").withColumn("_row", F.monotonically_increasing_id())
     return kept.withColumnRenamed("_score", "score") if "score" in docs.columns else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash_groups.group_near(simhash_groups.add_fingerprints(docs, keep=["doc_id"]))
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One row of each near-duplicate group: the one with the smallest id; of several with that id, the first."""
+    docs = with_row_numbers(docs)
+    groups = simhash_groups.group_near(simhash_groups.add_fingerprints(docs, keep=["_row"]), key="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+    return docs.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,11 +49,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring good prose to nine tenths of the tokens by repeating documents; none is lost."""
+    docs = with_row_numbers(docs)
     labelled = mixing.quality_domains(read_table(spark, folder, "labels"))
-    rated = mixing.mix(docs, labelled, {"good": 0.9, "poor": 0.1}, least=1.0)
-    often = rated.where("copies > 1").select("doc_id", F.col("copies").alias("_copies"))
-    repeated = docs.join(often, "doc_id", "left").withColumn("_i", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
-    return repeated.select(*docs.columns)
+    rated = mixing.mix(docs, labelled, {"good": 0.9, "poor": 0.1}, least=1.0, keep=["doc_id", "_row"])
+    often = rated.where("copies > 1").select("_row", F.col("copies").alias("_copies"))
+    repeated = docs.join(often, "_row", "left").withColumn("_i", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
+    return repeated.select(*[c for c in docs.columns if c != "_row"])
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -144,10 +144,11 @@ def quality_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain"))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], least: float = 0.0) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies`` of every document."""
+def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], least: float = 0.0,
+        keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
+    """``keep`` (``doc_id`` among them), ``n_tokens``, ``posteriors``, ``rate`` and ``copies`` of every document."""
     model = learn_domains(docs, labelled, "domain")
-    judged = with_posteriors(docs, model, keep=["doc_id"]).checkpoint()
+    judged = with_posteriors(docs, model, keep=list(keep)).checkpoint()
     rated = judged.withColumn("rate", fit_rates(judged, model.domains, shares, least))
     return rated.withColumn("copies", copies(F.col("rate"), "doc_id"))
 
