@@ -187,11 +187,14 @@ def teacher_notifications(t: Tables, k: int = 5) -> DataFrame:
 
 @job
 def guardian_notifications(t: Tables, k: int = 5, now=DEFAULT_NOW) -> DataFrame:
-    """Per guardian with a child, the newest ``k`` of unread messages and recent unread announcements.
+    """Per guardian with a child, the newest ``k`` of unread messages, recent unread announcements and recent reports.
 
     Announcements count when sent in the last 24 hours to everyone or to
-    guardians, either school-wide or for the first child's class.
+    guardians, either school-wide or for the first child's class; reports when
+    made in the last 24 hours and shown to the guardian by ``report_catalog``.
     """
+    from pantau.plans.activity import report_catalog
+
     n = as_timestamp(now)
     guardians = (first_children(t).select(F.col("user_id").alias("viewer_id"), F.col("class_id").alias("child_class"))
                  .join(t.accounts.where(F.col("role") == "wali").select(F.col("user_id").alias("viewer_id")),
@@ -210,7 +213,12 @@ def guardian_notifications(t: Tables, k: int = 5, now=DEFAULT_NOW) -> DataFrame:
     ann = ann.select(F.col("viewer_id").alias("user_id"), F.lit("pengumuman").alias("kind"),
                      F.col("announcement_id").alias("source_id"), "title", F.col("body").alias("description"),
                      F.col("created_at").alias("at"))
-    return _top_items(msgs.unionByName(ann), k)
+    reports = (report_catalog.frame(t).where(recent & (F.col("viewer_role") == "wali"))
+               .join(guardians.select("viewer_id"), "viewer_id", "left_semi")
+               .select(F.col("viewer_id").alias("user_id"), F.lit("laporan").alias("kind"),
+                       F.col("report_id").alias("source_id"), "title", F.col("period").alias("description"),
+                       F.col("created_at").alias("at")))
+    return _top_items(msgs.unionByName(ann).unionByName(reports), k)
 
 
 @job

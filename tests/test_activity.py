@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pantau.plans import activity, dashboards
-from tests.frames import D, account, student, tables
+from pantau.plans import activity, dashboards, messaging
+from tests.frames import D, TS, account, student, tables
 
 
 def test_approximate_active_accounts(spark, medium_dir, odd_dir):
@@ -53,3 +53,15 @@ def test_last_backup_is_read_from_the_settings(spark):
     settings = [dict(setting_id=1, key="last_backup", value="2025-03-30 23:15:00"), dict(setting_id=2, key="x", value="z")]
     assert dashboards.admin_overview(tables(spark, settings=settings)).first().last_backup == "2025-03-30 23:15:00"
     assert dashboards.admin_overview(tables(spark)).first().last_backup is None
+
+
+def test_guardians_are_told_of_recent_reports_on_their_childrens_classes(spark):
+    now, old = TS(2025, 3, 31, 9), TS(2025, 3, 29, 9)
+    reports = [(1, 7, "a.pdf", now), (2, 7, "b.pdf", old), (3, 8, "c.pdf", now), (4, 7, None, now)]
+    t = tables(
+        spark, accounts=[account(2, "guru"), account(3, "wali"), account(4, "wali")], students=[student(10, 7)],
+        guardianships=[dict(link_id=1, student_id=10, user_id=3)],
+        reports=[dict(report_id=i, created_by=2, class_id=c, file_path=f, title=f"report {i}", period="Maret 2025", created_at=at)
+                 for i, c, f, at in reports])
+    rows = messaging.guardian_notifications(t, now=TS(2025, 3, 31, 12)).collect()
+    assert [(r.user_id, r.kind, r.source_id, r.title, r.description) for r in rows] == [(3, "laporan", 1, "report 1", "Maret 2025")]
