@@ -209,10 +209,11 @@ def role_dashboards(t: Tables, as_of=DEFAULT_AS_OF, viewers=None) -> DataFrame:
     progress, students needing attention, input progress, to-do rows and the
     newest notifications. Guardian: each child's summary, the first child's
     latest notes and the newest notifications (empty lists without a child).
+    Teachers and guardians with a child also see the school's next three events.
     School-wide parts are scalar subqueries; per-viewer parts are aggregated
     by viewer and joined on it, so every part comes from the same tables.
     """
-    from pantau.plans.activity import audit_trail
+    from pantau.plans.activity import audit_trail, calendar_events
     from pantau.plans.access import first_children
     from pantau.plans.messaging import guardian_notifications, teacher_notifications
     from pantau.plans.progress import latest_notes
@@ -260,14 +261,20 @@ def role_dashboards(t: Tables, as_of=DEFAULT_AS_OF, viewers=None) -> DataFrame:
            .join(child_notes.withColumnRenamed("user_id", "viewer_id"), "viewer_id", "left")
            .join(g_notes.withColumnRenamed("user_id", "viewer_id"), "viewer_id", "left"))
 
+    # Three rows, however long the calendar is.
+    coming = calendar_events.frame(t, as_of=as_of, upcoming=3).where("is_next").select(F.array_sort(F.collect_list(F.struct(
+        "day", "start_time", "event_id", "title", "description", "end_time", "location", "kind", "creator_name")))).scalar()
+
     def arr(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.array().cast(out.schema[c].dataType))
 
     teacher = F.struct(arr("classes").alias("classes"), arr("at_risk").alias("at_risk"),
                        F.col("input_progress"), arr("tasks").alias("tasks"),
-                       arr("notifications").alias("notifications"))
+                       arr("notifications").alias("notifications"), coming.alias("upcoming_events"))
     guardian = F.struct(arr("children").alias("children"), arr("first_child_notes").alias("first_child_notes"),
-                        arr("g_notifications").alias("notifications"))
+                        arr("g_notifications").alias("notifications"),
+                        F.when(F.col("children").isNotNull(), coming).otherwise(F.slice(coming, 1, 0))
+                        .alias("upcoming_events"))
     role = F.col("role")
     return out.select("viewer_id", "role",
                       F.when(role == "admin", admin).alias("admin"),
