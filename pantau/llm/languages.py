@@ -37,8 +37,10 @@ def letter_groups(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
     points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    own = np.where(points < 1 << 16, letters()[points & 0xFFFF],
-                   np.where(points >> 16 < 4, points % 1021 + 1, 0)).astype(np.int32)
+    own = letters()[points & 0xFFFF]
+    if len(beyond := np.flatnonzero(points >> 16)):
+        found, place = np.unique(points[beyond], return_inverse=True)
+        own[beyond] = np.array([c % 1021 + 1 if chr(c).isalpha() else 0 for c in found.tolist()], np.int32)[place]
     starts = np.concatenate([[0], np.cumsum(sizes)])
     own = np.insert(own, starts, 0)  # a blank before each text and at the end
     starts = starts + np.arange(len(starts))

@@ -170,3 +170,9 @@ def test_forgotten_pieces_are_encoded_again(monkeypatch):
     for text in ["one two three four", "", "five one six", "two seven one", "one two three four"]:
         ids, _ = found.ids(pa.array([text]))
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_emoji_are_no_letters_of_a_language(spark):
+    spoken = spark.createDataFrame([(1, "the cat and the dog with this", "en"), (2, "𐐷𐐲𐑌 𐐷𐐲𐑌𐑀", "deseret")], "doc_id long, text string, lang string")
+    found = languages.identify(frame(spark, ["🙂🎉 🚀", "🙂 12 🎉", "🙂 the dog", "𐐷𐐲𐑌 🎉"]), languages.learn_profiles(spoken))
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["und", "und", "en", "deseret"]
