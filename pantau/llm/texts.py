@@ -73,15 +73,15 @@ FOLDED[65:91] = BYTE_VALUES[97:123]
 WORD_BYTE = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True] * 128)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts in order, A-Z like a-z, and the index of each text's first word.
 
-    ``data`` and ``starts`` are what ``text_bytes`` returns. Words are runs of
-    letters and digits. A word's hash is a difference of running sums, so no
+    ``data`` and ``starts`` are what ``text_bytes`` returns. Words are runs of the
+    bytes that ``letters`` marks: letters and digits by default. A word's hash is a difference of running sums, so no
     word is handled on its own.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = WORD_BYTE[data]
+    inside[1:-1] = letters[data]
     change = inside[1:] != inside[:-1]
     edge = starts[1:-1]
     both = edge[(edge > 0) & (edge < len(data))]
