@@ -94,6 +94,17 @@ OFFICE_TABLES: dict[str, StructType] = {
         ("report_id", L), ("title", S), ("kind", S), ("period", S), ("class_id", L), ("created_by", L),
         ("file_path", S), ("student_count", I), ("class_count", I), ("status", S), ("created_at", TS),
     ),
+    # Submitted forms and edits that wait to be applied, in order of their id; each kind uses some of the columns.
+    "changes": _schema(
+        ("change_id", L), ("kind", S), ("actor_id", L), ("day", S), ("class_id", L), ("student_id", L),
+        ("attendance_list", ArrayType(_schema(("student_id", L), ("status", S), ("remark", S)), True)),
+        ("score_list", ArrayType(_schema(("aspect_id", L), ("score", I), ("note", S)), True)),
+        ("user_id", L), ("name", S), ("email", S), ("phone", S), ("active", B), ("student_no", S), ("birth_date", D),
+        ("gender", S), ("address", S), ("special_need", S), ("entry_year", I), ("guardian_id", L), ("relationship", S),
+        ("capacity", I), ("homeroom_sent", B), ("homeroom_teacher_id", L), ("plan_id", L), ("target_main", S),
+        ("target_academic", S), ("target_motor", S), ("target_communication", S), ("target_self_care", S), ("status", S),
+        ("goals", ArrayType(_schema(("id", L), ("aspect_id", L), ("target", S), ("progress", I), ("status", S), ("note", S)), True)),
+    ),
 }
 SCHEMAS.update(OFFICE_TABLES)
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantau.functions.periods import month_key
+from pantau.session import require_checkpoint_dir
+from pantau.sources.schemas import SCHEMAS
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -60,6 +62,8 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], folder: st
     fact_days = fact_days or {}
     for name, df in frames.items():
         path = os.path.join(version, f"{name}.parquet")
+        if name in SCHEMAS and set(SCHEMAS[name].fieldNames()) == set(df.columns):
+            df = df.select(*SCHEMAS[name].fieldNames())
         if name in fact_days:
             write_by_month(df, path, fact_days[name])
         else:
@@ -74,3 +78,8 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], folder: st
 def is_published(spark: SparkSession, version: str) -> bool:
     fs, marker = _hadoop_fs(spark, os.path.join(version, PUBLISHED_MARKER))
     return bool(fs.exists(marker))
+
+
+def publish_under_checkpoints(spark: SparkSession, frames: dict[str, DataFrame], fact_days: dict[str, str] | None = None) -> str:
+    """:func:`publish_tables` under the shared folder that the session names for intermediate tables."""
+    return publish_tables(spark, frames, os.path.join(require_checkpoint_dir(spark), "published"), fact_days)
