@@ -44,6 +44,17 @@ def export_nested_json(df: DataFrame, path: str, group_by: str, items: str = "ro
     return path
 
 
+def write_documents(df: DataFrame, folder: str, key: str) -> DataFrame:
+    """Write each row of ``df`` as a JSON document of its own, and return ``key`` and ``file_path`` of each.
+
+    ``key`` tells the rows apart and is never NULL. A document's path follows from
+    its key: a folder that holds that document alone.
+    """
+    path = F.concat(F.lit(f"{folder}/document="), F.col(key).cast("string"))
+    df.withColumn("document", F.col(key)).repartition(key).write.mode("errorifexists").partitionBy("document").json(folder)
+    return df.select(key, path.alias("file_path"))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
