@@ -1,12 +1,14 @@
 """Repeated-absence alerts raised continuously as attendance arrives.
 
-State is kept per student and is bounded: the winning version of the three
-latest days and the last day already alerted. A row for an older day can
-never enter the latest three, so it is ignored without rescanning history.
-After each micro-batch, a student whose three latest current records are all
-Alpha, and who had an Alpha submitted in that batch, is alerted once for that
-latest day. Alerts of each micro-batch are written to their own folder, which
-a replay of the batch overwrites, so every alert is appended exactly once.
+For each student the three latest records are kept, each with the version from
+which on it has been unexcused. A row for an older day can't enter them, so
+history is never scanned again. When all three are unexcused, the last of these versions is
+the one that triggered the alert; it is sent once for the student and latest day.
+
+Every micro-batch writes the records of the students it touches, and the
+messages it sends, to folders of its own, and reads only those of earlier
+batches. A batch that is replayed after a failure overwrites its own folders and sends
+the same messages. Now and then a batch writes the records of all students, so that older folders needn't be read.
 """
 
 from __future__ import annotations
@@ -14,85 +16,114 @@ from __future__ import annotations
 import os
 import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pantau.functions.periods import DEFAULT_NOW
 from pantau.operators.current import ATTENDANCE_COLUMNS, normalise_attendance
+from pantau.operators.ids import assign_ids, max_id
 from pantau.operators.lookups import kepsek_recipient
 from pantau.plans.attendance import ALERT_BODY, ALERT_SUBJECT
 from pantau.session import require_checkpoint_dir
+from pantau.sources.schemas import SCHEMAS
 from pantau.sources.tables import load_tables, table_path
-from pantau.streaming.ingest import _stream
+from pantau.streaming.ingest import _exists, _stream
 
-STATE_SCHEMA = ("days array<date>, created array<timestamp_ntz>, ids array<bigint>, statuses array<string>, "
-                "recorders array<bigint>, last_alert date")
-ALERT_SCHEMA = "student_id bigint, day date, sender_id bigint"
+VERSION = "struct<created_at: timestamp_ntz, attendance_id: bigint, recorded_by: bigint>"
+#: A student's record of a day: the current version, and the one since which it has been Alpha (NULL if it isn't).
+RECORDS = f"student_id bigint, day date, status string, version {VERSION}, since {VERSION}"
 KEEP = 3
+#: Batches after which the records of all students are written again.
+WHOLE_EVERY = 100
 
 
-def _step(key, batches, state: GroupState):
-    """Fold one student's new rows into the bounded state and emit an alert when due."""
-    if state.exists:
-        days, created, ids, statuses, recorders, last_alert = state.get
-        records = {d: (c, i, s, r) for d, c, i, s, r in zip(days, created, ids, statuses, recorders)}
-    else:
-        records, last_alert = {}, None
-    submitted_alpha = False
-    for pdf in batches:
-        submitted_alpha = submitted_alpha or bool((pdf["status"] == "Alpha").any())
-        for day, c, i, s, r in zip(pdf["day"], pdf["created_at"], pdf["attendance_id"], pdf["status"],
-                                   pdf["recorded_by"]):
-            cur = records.get(day)
-            if cur is None or (c, i) > (cur[0], cur[1]):
-                records[day] = (c, i, s, r)
-        records = dict(sorted(records.items(), key=lambda kv: kv[0], reverse=True)[:KEEP])
-    latest = sorted(records, reverse=True)
-    out = []
-    if (submitted_alpha and len(latest) == KEEP and all(records[d][2] == "Alpha" for d in latest)
-            and latest[0] != last_alert):
-        recorder = records[latest[0]][3]
-        out.append((int(key[0]), latest[0], None if pd.isna(recorder) else int(recorder)))
-        last_alert = latest[0]
-    ordered = latest
-    state.update((ordered, [records[d][0] for d in ordered], [int(records[d][1]) for d in ordered],
-                  [records[d][2] for d in ordered],
-                  [None if pd.isna(records[d][3]) else int(records[d][3]) for d in ordered], last_alert))
-    yield pd.DataFrame(out, columns=["student_id", "day", "sender_id"])
-
-
-def alert_rows(attendance_stream: DataFrame) -> DataFrame:
-    """Streaming (student_id, day, sender_id) alerts from a stream of raw attendance rows."""
-    rows = normalise_attendance(attendance_stream.select(*ATTENDANCE_COLUMNS)).where(F.col("status").isNotNull())
-    return rows.groupBy("student_id").applyInPandasWithState(
-        _step, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def as_records(attendance: DataFrame) -> DataFrame:
+    """Raw attendance rows as records of one version each; rows with an invalid status are left out."""
+    rows = normalise_attendance(attendance.select(*ATTENDANCE_COLUMNS)).where("status is not null")
+    version = F.struct("created_at", "attendance_id", "recorded_by")
+    return rows.select("student_id", "day", "status", version.alias("version"), F.when(F.col("status") == "Alpha", version).alias("since"))
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The current records of each student's three latest days, out of any versions of them.
+
+    A version that is older than the stored one changes nothing, as it would have
+    come too late when it arrived.
+    """
+    other = F.max(F.when(F.col("since").isNull(), F.col("version"))).over(Window.partitionBy("student_id", "day"))
+    unbroken = F.when(F.col("_other").isNull() | (F.col("version") > F.col("_other")), F.col("since"))
+    merged = records.withColumn("_other", other).groupBy("student_id", "day").agg(
+        F.max(F.struct("version", "status")).alias("_last"), F.min(unbroken).alias("since"))
+    rank = F.row_number().over(Window.partitionBy("student_id").orderBy(F.desc("day")))
+    return (merged.select("student_id", "day", "_last.status", "_last.version", "since").withColumn("_rank", rank)
+            .where(F.col("_rank") <= KEEP).drop("_rank"))
+
+
+def due_alerts(records: DataFrame) -> DataFrame:
+    """(student_id, day, sender_id) of the students whose three latest records are all unexcused."""
+    found = records.groupBy("student_id").agg(F.max("day").alias("day"), F.count("since").alias("n"), F.max("since").alias("_trigger"))
+    return found.where(F.col("n") == KEEP).select("student_id", "day", F.col("_trigger.recorded_by").alias("sender_id"))
+
+
+def _stored_records(spark: SparkSession, folder: str, epoch: int) -> DataFrame:
+    """Each student's latest records as of before batch ``epoch``."""
+    part = (epoch - 1) // WHOLE_EVERY
+    path = os.path.join(folder, f"part={part}")
+    if epoch == 0 or not _exists(spark, path):
+        return spark.createDataFrame([], RECORDS)
+    stored = spark.read.schema(f"{RECORDS}, batch long").parquet(path).where(F.col("batch") < epoch)
+    last = F.max("batch").over(Window.partitionBy("student_id"))
+    return stored.withColumn("_last", last).where("batch = _last").drop("batch", "_last")
 
 
 def start_alert_stream(spark: SparkSession, tables_folder: str, feed: str, alerts_path: str, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Raise alerts from the attendance feed at ``feed`` and append them under ``alerts_path``."""
+                       files_per_batch: int | None = None, available_now: bool = True, now=DEFAULT_NOW) -> StreamingQuery:
+    """Raise alerts from the attendance feed at ``feed``, as messages under ``alerts_path`` that go on from the stored ones."""
     require_checkpoint_dir(spark)
     t = load_tables(spark, tables_folder)
-    names = t.students.select("student_id", "name")
-    recipient = kepsek_recipient(t)
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        msgs = (batch.join(names, "student_id", "left").withColumn("recipient_id", recipient.scalar())
-                .where(F.col("recipient_id").isNotNull())
-                .select("student_id", "day", "sender_id", "recipient_id", F.lit(ALERT_SUBJECT).alias("subject"),
-                        F.format_string(ALERT_BODY, F.col("name")).alias("body")))
-        msgs.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch={epoch_id}"))
-
-    writer = (alert_rows(_stream(spark, feed, "attendance", files_per_batch)).writeStream
-              .outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint))
+    names, recipient = t.students.select("student_id", "name"), kepsek_recipient(t)
+    sent_path, records_path = os.path.join(alerts_path, "messages"), os.path.join(alerts_path, "records")
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        new = as_records(batch)
+        stored = _stored_records(spark, records_path, epoch)
+        whole = epoch % WHOLE_EVERY == 0
+        if not whole:
+            stored = stored.join(new.select("student_id").distinct(), "student_id", "left_semi")
+        records = latest_records(stored.unionByName(new)).checkpoint()
+        earlier = _sent(spark, sent_path).where(F.col("batch") < epoch)
+        due = due_alerts(records).join(earlier.select("student_id", "day"), ["student_id", "day"], "left_anti")
+        alerts = (due.join(names, "student_id", "left").withColumn("recipient_id", recipient.scalar()).where("recipient_id is not null"))
+        ids = max_id(t.messages.select("message_id").unionByName(earlier.select("message_id")), "message_id")
+        messages = assign_ids(alerts, "student_id", "message_id", ids).select(
+            "message_id", "sender_id", "recipient_id", "student_id", F.lit(ALERT_SUBJECT).alias("subject"),
+            F.format_string(ALERT_BODY, F.col("name")).alias("body"), F.lit(False).alias("is_read"),
+            F.lit(None).cast("timestamp_ntz").alias("read_at"), F.lit(now).cast("timestamp_ntz").alias("created_at"), "day")
+        records.write.mode("overwrite").parquet(os.path.join(records_path, f"part={epoch // WHOLE_EVERY}", f"batch={epoch}"))
+        messages.write.mode("overwrite").parquet(os.path.join(sent_path, f"batch={epoch}"))
+
+    writer = (_stream(spark, feed, "attendance", files_per_batch).writeStream
+              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _sent(spark: SparkSession, path: str) -> DataFrame:
+    """Messages that the batches of a stream have sent, with the alerted day and the batch."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["messages"].fields)
+    schema = f"{fields}, day date, batch long"
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.parquet(alerts_path).select("student_id", "day", "sender_id", "recipient_id", "subject", "body")
+    return _sent(spark, os.path.join(alerts_path, "messages")).select("student_id", "day", "sender_id", "recipient_id", "subject", "body")
+
+
+def read_messages(spark: SparkSession, tables_folder: str, alerts_path: str) -> DataFrame:
+    """The messages table with the alerts of the stream appended."""
+    messages = load_tables(spark, tables_folder).messages
+    return messages.unionByName(_sent(spark, os.path.join(alerts_path, "messages")).select(*messages.columns))
 
 
 def absence_alert_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pantau.plans import attendance
 from pantau.streaming import alerts
-from tests.frames import D, TS, account, att, student, tables
+from tests.frames import D, TS, account, att, frame, student, tables
 
 
 def alert_tables(spark):
@@ -59,3 +59,27 @@ def test_stream_matches_batch_across_batches_and_restart(spark, medium_dir, scra
     want = attendance.absence_alerts(spark, medium_dir)
     assert got.count() == got.dropDuplicates(["student_id", "day"]).count()
     assert want.exceptAll(got).count() == 0
+    messages = alerts.read_messages(spark, medium_dir, out)
+    assert messages.count() == spark.read.parquet(f"{medium_dir}/messages.parquet").count() + got.count()
+    assert messages.count() == messages.select("message_id").distinct().count()
+
+
+def test_stream_alerts_name_the_sender_of_the_row_that_completed_them(spark, scratch_dir, monkeypatch):
+    # Made-up records in three files; files are read one by one in the order of their times.
+    monkeypatch.setattr(alerts, "WHOLE_EVERY", 2)
+    days = [D(2025, 3, d) for d in (3, 4, 5, 6)]
+    batches = [[att(1, 1, days[0], "Alpha", TS(2025, 3, 3), recorded_by=3), att(2, 1, days[1], "Hadir", TS(2025, 3, 4), recorded_by=4),
+                att(3, 1, days[2], "Alpha", TS(2025, 3, 5), recorded_by=5), att(4, 2, days[0], "Alpha", TS(2025, 3, 3), recorded_by=3)],
+               # The middle day is corrected, and then sent again as it was.
+               [att(5, 1, days[1], "Alpha", TS(2025, 3, 7), recorded_by=6), att(6, 1, days[1], "Alpha", TS(2025, 3, 8), recorded_by=7)],
+               [att(7, 1, days[2], "Izin", TS(2025, 3, 9), recorded_by=8), att(8, 2, days[1], "Alpha", TS(2025, 3, 9), recorded_by=8)],
+               [att(9, 1, days[2], "Alpha", TS(2025, 3, 10), recorded_by=9), att(10, 2, days[2], "Alpha", TS(2025, 3, 9), recorded_by=4)],
+               [att(11, 1, days[3], "Alpha", TS(2025, 3, 11), recorded_by=4)]]
+    t = tables(spark, accounts=[account(2, "kepsek")], students=[student(1, 10), student(2, 10)], attendance=[])
+    for name in ("accounts", "students", "messages"):
+        t.table(name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for rows in batches:
+        frame(spark, "attendance", rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        alerts.start_alert_stream(spark, scratch_dir, f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/cp").awaitTermination()
+    found = sorted((r.student_id, r.day, r.sender_id) for r in alerts.read_alerts(spark, f"{scratch_dir}/out").collect())
+    assert found == [(1, days[2], 6), (1, days[3], 4), (2, days[2], 4)]
