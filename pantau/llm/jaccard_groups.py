@@ -12,6 +12,7 @@ ones, those of shared passages. Sets that meet are compared exactly.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import cache
 from math import exp
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantau.llm.components import components
-from pantau.llm.texts import BASE, add_columns, mix, powers, ragged_take, read_table, text_bytes, word_hashes
+from pantau.llm.texts import BASE, add_columns, by_bytes, mix, powers, ragged_take, read_table, text_bytes, word_hashes
 from pantau.session import require_checkpoint_dir
 
 #: Least similarity of linked documents, in percent, and words of a shingle.
@@ -33,10 +34,12 @@ GROWTH, BANDS = 1.5, 70
 LOOSE = 32
 #: What a segment with one shingle at most costs, in rows: many sets have the same there.
 SMALL_SEGMENT = 50
+#: Rows of about 50 bytes that are sent to all tasks at most.
+FEW = 1 << 19
 #: Bytes that are no ASCII white space.
 INK = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 #: Width of the parity sketches that rule out pairs before they are compared, in 64-bit words.
-SKETCH = 4
+SKETCH = 8
 
 
 @cache
@@ -141,26 +144,37 @@ def could_be_similar(a: str, b: str) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose sets are similar, by their whole sets; only the texts of these nodes are read again."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "text_key"), "node")
-    texts = docs.join(asked, "text_key").dropDuplicates(["node"])
-    sets = add_columns(texts, "text", "shingles array<long>", lambda t: [[s.view(np.int64) for s in shingle_sets(t)]], ["node"])
-    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "_a"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "shingles": "_b"}), "b"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return both.where(shared * 100 >= (F.size("_a") + F.size("_b") - shared) * SIMILAR).select("a", "b")
+    """The pairs (``a``, ``b``) of nodes whose sets are similar, by their whole texts; only those of these nodes are read again.
+
+    Texts move instead of sets, since they are smaller.
+    """
+    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "text_key"), "node"))
+    # If few texts are asked for, the others needn't move to be passed over.
+    asked = F.broadcast(asked) if asked.count() <= FEW else asked
+    texts = docs.join(asked, "text_key").dropDuplicates(["node"]).select("node", "text")
+    both = (pairs.join(texts.withColumnsRenamed({"node": "a", "text": "x"}), "a")
+            .join(texts.withColumnsRenamed({"node": "b", "text": "y"}), "b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "x"):
+            sets = zip(shingle_sets(batch.column("x")), shingle_sets(batch.column("y")))
+            shared = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets]
+            yield batch.select(["a", "b"]).filter(pa.array([n * 100 >= (total - n) * SIMILAR for n, total in shared], pa.bool_()))
+
+    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def meeting_nodes(nodes: DataFrame) -> DataFrame:
-    """(``key``, ``node``) for the keys that several nodes have, without the commonest ones that each node can do without.
+def meeting_nodes(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(``key``, ``node``) for the keys that several rows have, without the commonest ones that each row can do without.
 
-    All nodes rank keys alike. So of the keys that two similar sets have in common, neither leaves out the rarest.
+    All rows rank keys alike. So of the keys that two similar sets have in common, neither leaves out the rarest.
+    Rows that aren't ``nodes``, copies of others, drop out last, when few keys are left to move.
     """
-    keys = nodes.select("node", "spare_even", "spare_odd", F.explode("keys").alias("key"))
+    keys = signed.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
     odd = F.col("key").bitwiseAND(F.lit(1))
     rank = F.row_number().over(Window.partitionBy("node", odd).orderBy(F.desc("count"), "key"))
-    ranked = keys.join(shared, "key").withColumn("_rank", rank)
+    ranked = keys.join(shared, "key").withColumn("_rank", rank).join(nodes.select("node", "spare_even", "spare_odd"), "node")
     return ranked.where(F.col("_rank") > F.when(odd == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))).select("key", "node")
 
 
@@ -183,9 +197,9 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         lambda t: signatures(shingle_sets(t)), ["_key", "node", "text_key"]))
     filled = signed.where("n_shingles > 0")
     firsts = filled.groupBy("digest").agg(F.min("node").alias("node"))
-    nodes = filled.join(firsts.select("node"), "node", "left_semi")
+    nodes = stored(filled.drop("keys", "_key").join(firsts.select("node"), "node", "left_semi"))
     about = nodes.select("node", F.struct("n_shingles", "sketch").alias("about"))
-    meetings = stored(meeting_nodes(nodes))
+    meetings = stored(meeting_nodes(filled, nodes))
 
     pivots = meetings.groupBy("key").agg(F.min("node").alias("b"))
     met = meetings.join(pivots, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
