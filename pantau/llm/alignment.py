@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantau.llm.encoders import PLAIN, cut_at_spaces, tokenizer_path
+from pantau.llm.encoders import PLAIN, byte_of_letter, cut_at_spaces, tokenizer_path
 from pantau.llm.texts import add_columns, ragged_take, read_table, text_bytes
 from pantau.session import require_checkpoint_dir
 
@@ -44,13 +44,6 @@ GROUP = "struct<a: array<int>, b: array<int>>"
 FRAGMENT = f"_row long, part long, whole boolean, closed boolean, head {GROUP}, groups array<{GROUP}>, tail {GROUP}"
 
 
-def byte_of_letter() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: visible ones themselves, the others from U+0100 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Tokenizers:
     """Both tokenizers as functions from texts that start with a space to ids, and the bytes of their tokens by id."""
 
