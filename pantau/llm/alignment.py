@@ -31,7 +31,7 @@ from pantau.session import require_checkpoint_dir
 #: Texts with more bytes are cut into ranges of this size.
 LONG = 1 << 16
 #: Text that is aligned at a time, and bytes that a tokenizer is given at a time.
-ALIGN_BYTES, STRING_BYTES = 16 << 20, 1 << 11
+ALIGN_BYTES, STRING_BYTES = 6 << 20, 1 << 11
 #: Token pairs that are sent to all tasks at most: the commonest. The others are joined.
 COMMON_PAIRS = 1 << 20
 #: How byte-level tokenizers of this family split a text before merging bytes.
