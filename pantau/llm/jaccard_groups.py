@@ -56,7 +56,7 @@ def bands(similar: int = SIMILAR) -> np.ndarray:
         following = max(least + 1, int(least * GROWTH))
         most = (following - 1) * 100 // similar
         differ = (following - 1 + most) * (100 - similar) // (100 + similar)
-        spare = 1 + differ // 10
+        spare = 1 + differ // 20
 
         def cost(loose: int) -> float:
             segments = differ + 1 + spare - loose
