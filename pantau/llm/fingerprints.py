@@ -109,6 +109,7 @@ def count_near(queries: DataFrame, prints: DataFrame, radius: int = NEAR) -> Dat
     meet = [F.when(F.bit_count(F.shiftrightunsigned(F.col(half).bitwiseXOR(F.col(f"_{half}")), start)
                                .bitwiseAND(F.lit((1 << width) - 1))) <= bits, i)
             for i, (half, start, width, bits) in enumerate(blocks)]
-    found = asked.join(stored, ["table", "block"]).where(
+    # The looked-up values compress so well that they pass for a small table, which they are not.
+    found = asked.hint("merge").join(stored, ["table", "block"]).where(
         (distance(("high", "low"), ("_high", "_low")) <= radius) & (F.coalesce(*meet) == F.col("table")))
     return found.groupBy("high", "low").agg(F.sum("count").alias("n_near"))
