@@ -18,7 +18,7 @@ from pantau.operators.current import attendance_rejects
 from pantau.operators.lookups import active_students, kepsek_recipient
 from pantau.operators.sequence import runs_within_key
 from pantau.plans.job import job
-from pantau.sources.tables import Tables
+from pantau.sources.tables import Tables, table_exists, table_path
 
 STATUS_COLUMNS = ("hadir", "sakit", "izin", "alpha")
 
@@ -156,16 +156,22 @@ def write_attendance_with_alerts(t: Tables, folder: str, now) -> tuple[str, Data
 
     Writes the merged attendance (partitioned by month) and the messages table
     with one alert message appended per alerted (student, day) under a new
-    version folder of ``folder``, marked published last. Returns the version
-    folder and the rejected feed rows with their reason.
+    version folder of ``folder``, marked published last. Alerts in the log that such a
+    version holds are not sent again when the version is the input. Returns the
+    version folder and the rejected feed rows with their reason.
     """
     from pantau.plans.submissions import append_alert_messages
     from pantau.sources.sinks import publish_tables
 
     merged = facts.attendance(t)
     alerts = attendance_ingest_with_alerts.frame(t)
+    log = alerts.select("student_id", "day")
+    if t.folder and table_exists(t.spark, t.folder, "absence_alert_log"):
+        sent = t.spark.read.parquet(table_path(t.folder, "absence_alert_log"))
+        alerts = alerts.join(sent, ["student_id", "day"], "left_anti")
+        log = log.unionByName(sent).distinct()
     messages = append_alert_messages(t.messages, alerts, now)
     version = publish_tables(t.spark, {"attendance": merged, "messages": messages,
-                                       "absence_alert_log": alerts.select("student_id", "day")},
+                                       "absence_alert_log": log},
                              folder, fact_days={"attendance": "day"})
     return version, attendance_rejects(t.attendance)

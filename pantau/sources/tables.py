@@ -52,6 +52,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    return _exists(spark, table_path(folder, name))
+
+
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The checked scan of one table, with the ``month`` partition column when stored by month.
 

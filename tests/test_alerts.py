@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pantau import load_tables
 from pantau.plans import attendance
 from pantau.streaming import alerts
 from tests.frames import D, TS, account, att, frame, student, tables
@@ -34,6 +35,16 @@ def test_batch_alert_cases(spark):
     assert out[0].subject == "Alert: Siswa Alpha 3x Berturut"
 
 
+def test_alerts_are_not_sent_again_for_a_published_version(spark, scratch_dir):
+    t = alert_tables(spark)
+    first, _ = attendance.write_attendance_with_alerts(t, scratch_dir, TS(2025, 3, 31))
+    for name in ("accounts", "students"):
+        t.table(name).write.parquet(f"{first}/{name}.parquet")
+    second, _ = attendance.write_attendance_with_alerts(load_tables(spark, first), scratch_dir, TS(2025, 3, 31))
+    assert [load_tables(spark, v).messages.count() for v in (first, second)] == [1, 1]
+    assert spark.read.parquet(f"{second}/absence_alert_log.parquet").count() == 1
+
+
 def test_streaks_agree_with_alerts(spark, medium_dir):
     streaks = attendance.absence_streaks(spark, medium_dir).where(F.col("open_alpha_run") >= 3).select("student_id")
     alerted = attendance.absence_alerts(spark, medium_dir).select("student_id")
