@@ -270,51 +270,6 @@ def apply_plan_submissions(t: Tables, subs: DataFrame, now) -> tuple[DataFrame,
     return base.unionByName(rows, allowMissingColumns=True), checked
 
 
-def patch_plans(plans: DataFrame, patches: DataFrame, goal_changes: DataFrame | None = None) -> DataFrame:
-    """Apply partial plan edits.
-
-    ``patches`` has seq, plan_id and any of the editable text fields; per field
-    the latest non-empty value wins and NULL or '' keeps the stored value.
-    ``goal_changes`` has seq, plan_id, id (NULL for a new goal), aspect_id,
-    target, progress, status, note: goals with an id are overwritten, others
-    appended with progress 0 and status 'Belum' by default.
-    """
-    fields = [c for c in ("strengths", "barriers", "target_academic", "target_motor", "target_communication",
-                          "target_self_care") if c in patches.columns]
-    latest = patches.groupBy("plan_id").agg(*[
-        F.max_by(F.col(c), F.when(~is_blank(c), F.col("seq"))).alias(f"_new_{c}") for c in fields])
-    out = plans.join(latest, "plan_id", "left")
-    for c in fields:
-        out = out.withColumn(c, F.coalesce(F.col(f"_new_{c}"), F.col(c))).drop(f"_new_{c}")
-    if goal_changes is None:
-        return out.select(*plans.columns)
-    goal_type = plans.schema["goals"].dataType
-    gc = goal_changes.select(
-        "seq", "plan_id", "id", "aspect_id", "target",
-        F.coalesce(F.col("progress"), F.lit(0)).cast("int").alias("progress"),
-        F.coalesce(blank_to_null("status"), F.lit("Belum")).alias("status"), "note")
-    over = (gc.where(F.col("id").isNotNull()).groupBy("plan_id", "id")
-            .agg(F.max_by(F.struct("aspect_id", "target", "progress", "status", "note"), "seq").alias("g"))
-            .groupBy("plan_id").agg(F.map_from_entries(F.collect_list(F.struct("id", "g"))).alias("_over")))
-    added = (gc.where(F.col("id").isNull()).groupBy("plan_id")
-             .agg(F.sort_array(F.collect_list(F.struct("seq", "aspect_id", "target", "progress", "status",
-                                                       "note"))).alias("_add")))
-    out = out.join(over, "plan_id", "left").join(added, "plan_id", "left")
-    kept = F.transform(F.coalesce(F.col("goals"), F.array().cast(goal_type)), lambda g: F.when(
-        F.try_element_at(F.col("_over"), g["id"]).isNotNull(),
-        F.struct(g["id"].alias("id"), F.col("_over")[g["id"]]["aspect_id"].alias("aspect_id"),
-                 F.col("_over")[g["id"]]["target"].alias("target"),
-                 F.col("_over")[g["id"]]["progress"].alias("progress"),
-                 F.col("_over")[g["id"]]["status"].alias("status"), F.col("_over")[g["id"]]["note"].alias("note"),
-                 g["updated_at"].alias("updated_at"))).otherwise(g))
-    new = F.transform(F.coalesce(F.col("_add"), F.array()), lambda a: F.struct(
-        F.lit(None).cast("long").alias("id"), a["aspect_id"].alias("aspect_id"), a["target"].alias("target"),
-        a["progress"].alias("progress"), a["status"].alias("status"), a["note"].alias("note"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at")))
-    out = out.withColumn("goals", F.concat(kept, new.cast(goal_type)))
-    return out.select(*plans.columns)
-
-
 # ---------------------------------------------------------------- messages and announcements
 
 def message_requests(t: Tables, reqs: DataFrame) -> DataFrame:
@@ -427,17 +382,6 @@ def update_aspects(aspects: DataFrame, changes: DataFrame) -> DataFrame:
                       else F.col(c) for c in aspects.columns])
 
 
-def delete_by_id(table: DataFrame, id_col: str, ids: DataFrame, reject_unknown: bool) -> tuple[DataFrame, DataFrame]:
-    """Remove rows by id; unknown ids are returned as rejects when ``reject_unknown``."""
-    wanted = ids.select(F.col(ids.columns[0]).alias(id_col)).distinct()
-    kept = table.join(wanted, id_col, "left_anti")
-    unknown = wanted.join(table.select(id_col), id_col, "left_anti")
-    rejects = unknown.withColumn("reason", F.lit("unknown_id"))
-    if not reject_unknown:
-        rejects = rejects.where(F.lit(False))
-    return kept, rejects
-
-
 # ---------------------------------------------------------------- account edits and single reads
 
 def account_edits(accounts: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -498,9 +442,3 @@ def apply_announcement_requests(t: Tables, reqs: DataFrame, now) -> tuple[DataFr
                      F.lit(now).cast("timestamp_ntz").alias("created_at"), F.array().cast(read_type).alias("reads"))
     rejects = checked.where(~F.col("accepted")).select("seq", "reason")
     return t.announcements.unionByName(rows), rejects
-
-
-def report_audit_rows(reports: DataFrame, actor: int) -> DataFrame:
-    """One audit row per registered report."""
-    return reports.select(F.lit(actor).cast("long").alias("user_id"), F.lit("Generate Laporan").alias("action"),
-                          F.concat(F.lit("Generate laporan: "), F.col("title")).alias("detail"))

@@ -1,4 +1,4 @@
-"""Waiting edits of accounts, students and classes, applied in the order in which they came.
+"""Waiting edits of accounts, students, classes and learning plans, applied in the order in which they came.
 
 Each ``*_edits`` function checks the edits and says what the accepted ones set.
 The jobs publish the new tables, the decisions and the audit rows together, as
@@ -18,12 +18,14 @@ from pantau.operators.edits import accept_claims, altered_values, apply_edits, s
 from pantau.operators.ids import assign_ids, max_id
 from pantau.plans.changes import GENDERS, apply_guardian_assignments
 from pantau.plans.job import job
+from pantau.sources.schemas import DOMAINS
 from pantau.sources.sinks import publish_under_checkpoints
 from pantau.sources.tables import Tables, read_table
 
 ACCOUNT_COLUMNS = ["name", "email", "phone", "active"]
 STUDENT_COLUMNS = ["student_no", "name", "birth_date", "gender", "address", "special_need", "class_id", "entry_year", "active"]
 CLASS_COLUMNS = ["name", "capacity", "active"]
+PLAN_COLUMNS = ["target_main", "status", "target_academic", "target_motor", "target_communication", "target_self_care"]
 
 
 def _reason(*rules: tuple[F.Column, str]) -> F.Column:
@@ -173,6 +175,61 @@ def update_classes(t: Tables, now=DEFAULT_NOW) -> DataFrame:
         "class_id", *CLASS_COLUMNS, F.coalesce("homeroom_teachers", F.array().cast("array<long>")).alias("homeroom_teachers"))
 
 
+# ---------------------------------------------------------------- learning plans
+
+def plan_decisions(t: Tables) -> DataFrame:
+    """Each plan edit with the reason if it is refused, what it sets, and its goals. Blank fields keep what is stored."""
+    edits = t.changes.where("kind = 'rencana'").select("change_id", "plan_id", *PLAN_COLUMNS, "goals")
+    edits = _known(edits, t.plans.select("plan_id"), "plan_id", "_known")
+    incomplete = F.exists("goals", lambda g: g["id"].isNull() & (g["aspect_id"].isNull() | g["target"].isNull()))
+    reason = _reason((~F.col("_known"), "unknown_plan"), (~is_blank("status") & ~F.col("status").isin(*DOMAINS["plans", "status"]), "unknown_status"),
+                     (incomplete, "incomplete_goal"))
+    return edits.select("change_id", "plan_id", reason.alias("reason"), *[sets(c, F.col(c), ~is_blank(c)) for c in PLAN_COLUMNS], "goals")
+
+
+def with_goal_edits(plans: DataFrame, edits: DataFrame, now) -> DataFrame:
+    """``plans`` after edits (``change_id``, ``plan_id``, ``goals``) of their goals.
+
+    A goal with an id gets target, progress, status and note from the last edit
+    that names it, and keeps its aspect; an id that the plan doesn't have is ignored. A goal
+    without an id is added under a new one, by default with progress 0 and status 'Belum'.
+    """
+    at = F.lit(now).cast("timestamp_ntz")
+    goals = edits.select("plan_id", "change_id", F.posexplode("goals").alias("_place", "_goal")).select(
+        "plan_id", F.struct("change_id", "_place").alias("_order"), "_goal.*")
+    last = goals.where("id is not null").groupBy("plan_id", "id").agg(F.max_by(F.struct("target", "progress", "status", "note"), "_order").alias("_edit"))
+    last = last.groupBy("plan_id").agg(F.map_from_entries(F.collect_list(F.struct("id", "_edit"))).alias("_edits"))
+    new = assign_ids(goals.where("id is null").drop("id"), "_order", "id", max_id(plans.select(F.explode("goals.id").alias("id")), "id"))
+    new = new.groupBy("plan_id").agg(F.array_sort(F.collect_list(F.struct(
+        "id", "aspect_id", "target", F.coalesce("progress", F.lit(0)).alias("progress"),
+        F.coalesce(blank_to_null("status"), F.lit("Belum")).alias("status"), "note", at.alias("updated_at")))).alias("_new"))
+
+    def edited(goal):
+        edit = F.try_element_at("_edits", goal["id"])
+        changed = goal.withField("updated_at", at)
+        for c in ("target", "progress", "status", "note"):
+            changed = changed.withField(c, edit[c])
+        return F.when(edit.isNotNull(), changed).otherwise(goal)
+
+    none = F.array().cast(plans.schema["goals"].dataType)
+    kept = F.transform(F.coalesce("goals", none), edited)
+    return plans.join(last, "plan_id", "left").join(new, "plan_id", "left").withColumn(
+        "goals", F.concat(kept, F.coalesce("_new", none))).select(*plans.columns)
+
+
+@job
+def patch_plans(t: Tables, now=DEFAULT_NOW) -> DataFrame:
+    """Apply the waiting edits of learning plans; one row per edit with the plan as it is after all of them."""
+    decisions = plan_decisions(t).checkpoint()
+    accepted = decisions.where("reason is null")
+    plans = with_goal_edits(apply_edits(t.plans, accepted, "plan_id", PLAN_COLUMNS, now), accepted, now)
+    refused = decisions.where("reason is not null").select("change_id", "plan_id", "reason")
+    version = publish_under_checkpoints(t.spark, {"plans": plans, "refused_plan_edits": refused})
+    after = read_table(t.spark, version, "plans").select("plan_id", *PLAN_COLUMNS, "goals")
+    return decisions.select("change_id", "plan_id", F.col("reason").isNull().alias("accepted"), "reason").join(after, "plan_id", "left").select(
+        "change_id", "plan_id", "accepted", "reason", *PLAN_COLUMNS, "goals")
+
+
 # ---------------------------------------------------------------- history
 
 @job

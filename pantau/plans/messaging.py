@@ -18,6 +18,7 @@ from pantau.functions.rounding import percent_rounded
 from pantau.functions.text import joined_sorted_distinct
 from pantau.operators.pairs import spread_product
 from pantau.operators.sequence import number_within_key
+from pantau.operators.ids import assign_ids
 from pantau.plans.access import first_children, teacher_guardian_links
 from pantau.plans.job import job
 from pantau.sources.tables import Tables
@@ -167,6 +168,23 @@ def _top_items(items: DataFrame, k: int) -> DataFrame:
                     "description", "at"))
 
 
+def newest_unread(viewers: DataFrame, announcements: DataFrame, k: int) -> DataFrame:
+    """For each ``viewer_id`` at least the ``k`` newest ``announcements`` that it has not read, if there are as many.
+
+    Announcements are numbered from the newest. Who has read r of them finds k
+    unread ones among the first k + r, so the rows looked at grow with viewers plus receipts, not with their product.
+    """
+    slim = announcements.select("announcement_id", "created_at", F.struct("created_at", "announcement_id").alias("_order"))
+    numbered = assign_ids(slim, "_order", "_nth", 0)
+    places = numbered.select("announcement_id", "created_at", (numbered.select(F.max("_nth")).scalar() - F.col("_nth") + 1).alias("_place"))
+    read = (announcements.select("announcement_id", F.explode("reads.user_id").alias("viewer_id")).distinct()
+            .join(places.select("announcement_id", "_place"), "announcement_id").select("viewer_id", "_place"))
+    counts = read.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("_read"))
+    first = viewers.select("viewer_id").join(counts, "viewer_id", "left").select(
+        "viewer_id", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("_read", F.lit(0)) + k)).alias("_place"))
+    return first.join(read, ["viewer_id", "_place"], "left_anti").join(places, "_place").select("viewer_id", "announcement_id", "created_at")
+
+
 @job
 def teacher_notifications(t: Tables, k: int = 5) -> DataFrame:
     """Per active teacher, the newest ``k`` of unread messages and unread announcements for everyone or teachers."""
@@ -177,12 +195,15 @@ def teacher_notifications(t: Tables, k: int = 5) -> DataFrame:
             .select(F.col("recipient_id").alias("user_id"), F.lit("pesan").alias("kind"),
                     F.col("message_id").alias("source_id"), F.coalesce("subject", F.lit("Pesan baru")).alias("title"),
                     F.col("body").alias("description"), F.col("created_at").alias("at")))
-    ann = _addressed(t, teachers).where(F.col("target_role").isin("semua", "guru"))
-    ann = ann.where(~F.coalesce(F.array_contains(F.col("reads.user_id"), F.col("viewer_id")), F.lit(False)))
-    ann = ann.select(F.col("viewer_id").alias("user_id"), F.lit("pengumuman").alias("kind"),
-                     F.col("announcement_id").alias("source_id"), "title", F.col("body").alias("description"),
-                     F.col("created_at").alias("at"))
-    return _top_items(msgs.unionByName(ann), k)
+    sent = t.announcements.where((F.col("status") == "Terkirim") & F.col("target_role").isin("semua", "guru"))
+    ann = newest_unread(teachers, sent, k).select(
+        F.col("viewer_id").alias("user_id"), F.lit("pengumuman").alias("kind"), F.col("announcement_id").alias("source_id"),
+        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("description"), F.col("created_at").alias("at"))
+    top = _top_items(msgs.unionByName(ann), k)
+    # Texts of announcements are looked up for the items kept.
+    texts = sent.select(F.lit("pengumuman").alias("kind"), F.col("announcement_id").alias("source_id"), F.col("title").alias("_title"), "body")
+    return top.join(texts, ["kind", "source_id"], "left").select(
+        "user_id", "rank", "kind", "source_id", F.coalesce("_title", "title").alias("title"), F.coalesce("body", "description").alias("description"), "at")
 
 
 @job
