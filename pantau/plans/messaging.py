@@ -168,21 +168,23 @@ def _top_items(items: DataFrame, k: int) -> DataFrame:
                     "description", "at"))
 
 
-def newest_unread(viewers: DataFrame, announcements: DataFrame, k: int) -> DataFrame:
+def newest_unread(viewers: DataFrame, announcements: DataFrame, k: int, texts: tuple[str, ...] = ()) -> DataFrame:
     """For each ``viewer_id`` at least the ``k`` newest ``announcements`` that it has not read, if there are as many.
 
+    Their ids and times are returned, and their columns ``texts``.
+
     Announcements are numbered from the newest. Who has read r of them finds k
     unread ones among the first k + r, so the rows looked at grow with viewers plus receipts, not with their product.
     """
-    slim = announcements.select("announcement_id", "created_at", F.struct("created_at", "announcement_id").alias("_order"))
+    shown = ["announcement_id", "created_at", *texts]
+    slim = announcements.select(*shown, F.col("reads.user_id").alias("_readers"), F.struct("created_at", "announcement_id").alias("_order"))
     numbered = assign_ids(slim, "_order", "_nth", 0)
-    places = numbered.select("announcement_id", "created_at", (numbered.select(F.max("_nth")).scalar() - F.col("_nth") + 1).alias("_place"))
-    read = (announcements.select("announcement_id", F.explode("reads.user_id").alias("viewer_id")).distinct()
-            .join(places.select("announcement_id", "_place"), "announcement_id").select("viewer_id", "_place"))
+    places = numbered.select(*shown, "_readers", (numbered.select(F.max("_nth")).scalar() - F.col("_nth") + 1).alias("_place"))
+    read = places.select("_place", F.explode("_readers").alias("viewer_id")).distinct()
     counts = read.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("_read"))
     first = viewers.select("viewer_id").join(counts, "viewer_id", "left").select(
         "viewer_id", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("_read", F.lit(0)) + k)).alias("_place"))
-    return first.join(read, ["viewer_id", "_place"], "left_anti").join(places, "_place").select("viewer_id", "announcement_id", "created_at")
+    return first.join(read, ["viewer_id", "_place"], "left_anti").join(places, "_place").select("viewer_id", *shown)
 
 
 @job
@@ -219,8 +221,7 @@ def guardian_notifications(t: Tables, k: int = 5, now=DEFAULT_NOW) -> DataFrame:
     n = as_timestamp(now)
     guardians = (first_children(t).select(F.col("user_id").alias("viewer_id"), F.col("class_id").alias("child_class"))
                  .join(t.accounts.where(F.col("role") == "wali").select(F.col("user_id").alias("viewer_id")),
-                       "viewer_id", "left_semi")
-                 .withColumn("viewer_role", F.lit("wali")))
+                       "viewer_id", "left_semi"))
     msgs = (t.messages.where(F.col("is_read") == F.lit(False))
             .join(guardians.select(F.col("viewer_id").alias("recipient_id")), "recipient_id", "left_semi")
             .select(F.col("recipient_id").alias("user_id"), F.lit("pesan").alias("kind"),
@@ -228,9 +229,11 @@ def guardian_notifications(t: Tables, k: int = 5, now=DEFAULT_NOW) -> DataFrame:
                     F.coalesce("subject", F.lit("Pesan baru dari guru")).alias("title"),
                     F.col("body").alias("description"), F.col("created_at").alias("at")))
     recent = F.col("created_at") >= F.lit(n - dt.timedelta(hours=24))
-    ann = _addressed(t, guardians).where(recent & F.col("target_role").isin("semua", "wali"))
-    ann = ann.where(F.col("class_id").isNull() | (F.col("class_id") == F.col("child_class")))
-    ann = ann.where(~F.coalesce(F.array_contains(F.col("reads.user_id"), F.col("viewer_id")), F.lit(False)))
+    sent = t.announcements.where((F.col("status") == "Terkirim") & recent & F.col("target_role").isin("semua", "wali"))
+    unread = ~F.coalesce(F.array_contains(F.col("reads.user_id"), F.col("viewer_id")), F.lit(False))
+    in_class = sent.join(guardians, sent.class_id == guardians.child_class).where(unread)
+    wide = newest_unread(guardians, sent.where(F.col("class_id").isNull()), k, ("title", "body"))
+    ann = wide.unionByName(in_class.select(*wide.columns))
     ann = ann.select(F.col("viewer_id").alias("user_id"), F.lit("pengumuman").alias("kind"),
                      F.col("announcement_id").alias("source_id"), "title", F.col("body").alias("description"),
                      F.col("created_at").alias("at"))
