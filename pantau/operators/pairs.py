@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 
 def grid_width(df: DataFrame) -> int:
-    """Lines and columns of the grid: together about as many cells as shuffle partitions."""
-    return max(1, isqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
+    """Lines and columns of the grid: together about four cells per shuffle partition, so that the work spreads evenly."""
+    return max(1, isqrt(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
 
 
 def spread_product(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -32,4 +32,7 @@ def spread_product(left: DataFrame, right: DataFrame, left_key: str, right_key:
     each = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
     lines = left.withColumn("_line", own(left_key)).withColumn("_column", each)
     columns = right.withColumn("_column", own(right_key)).withColumn("_line", each)
-    return lines.join(columns, ["_line", "_column", *(on or [])]).drop("_line", "_column")
+    cell = ["_line", "_column", *(on or [])]
+    # The sides are small and their pairs many: a fixed number of partitions keeps Spark from merging them by the size of the sides.
+    lines, columns = (side.repartition(width * width, *cell) for side in (lines, columns))
+    return lines.join(columns, cell).drop("_line", "_column")

@@ -126,39 +126,60 @@ def announcement_reach(t: Tables) -> DataFrame:
                       percent_rounded("readers", "audience").alias("pct_read"))
 
 
-def _addressed(t: Tables, viewers: DataFrame) -> DataFrame:
-    """(viewer, sent announcement) pairs where the target is 'semua' or the viewer's role.
+def _receipts(announcements: DataFrame, per_list: int = 8) -> DataFrame:
+    """``_key`` of :func:`_receipt_key` and ``_readers``: its readers dealt by hash over lists of about ``per_list``.
 
-    A role with many viewers or announcements is spread over many tasks.
+    Whether an account is among them then takes one short list, however many have read the announcement.
     """
-    sent = t.announcements.where(F.col("status") == "Terkirim")
-    roles = F.when(F.col("target_role") == "semua", F.array(*[F.lit(r) for r in ("admin", "kepsek", "guru", "wali")])
-                   ).otherwise(F.array(F.col("target_role")))
-    ann = sent.select("*", F.explode(roles).alias("viewer_role"))
-    return spread_product(ann, viewers, "announcement_id", "viewer_id", on=["viewer_role"])
+    lists = F.greatest(F.lit(1), F.ceil(F.size("reads") / per_list)).cast("int")
+    entry = lambda place, reader: F.struct(place.alias("_list"), reader.alias("reader"))
+    # An entry without a reader keeps each list, also an empty one, in its place.
+    entries = F.concat(F.transform("reads.user_id", lambda r: entry(_list_of(r, F.col("_lists")), r)),
+                       F.transform(F.sequence(F.lit(0), F.col("_lists") - 1), lambda i: entry(i, F.lit(None).cast("long"))))
+    each = announcements.withColumn("_lists", lists).select(_receipt_key().alias("_key"), F.explode(entries).alias("e"))
+    return (each.groupBy("_key", "e._list").agg(F.collect_set("e.reader").alias("readers"))
+            .groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("_list", "readers")))["readers"].alias("_readers")))
+
+
+def _list_of(reader: F.Column, lists: F.Column) -> F.Column:
+    return F.pmod(F.hash(reader), lists)
+
+
+def _receipt_key() -> F.Column:
+    return F.xxhash64("announcement_id", "reads")
 
 
 @job
 def announcement_feed(t: Tables, viewers=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per active viewer, the sent announcements addressed to them with reads and audience size."""
+    """Per active viewer, the sent announcements addressed to them with reads and audience size.
+
+    The result has a row for each viewer and school-wide announcement. So all that belongs
+    to an announcement is looked up before it meets its viewers, and these rows are never moved.
+    """
     v = _viewer_set(t, viewers, as_of)
-    pairs = _addressed(t, v)
-    # Guardians only see class announcements for a class one of their linked children is in now.
-    child_classes = (t.guardianships.select(F.col("user_id").alias("viewer_id"), "student_id")
-                     .join(t.students.where(F.col("class_id").isNotNull()).select("student_id", "class_id"),
-                           "student_id").select("viewer_id", F.col("class_id").alias("_cls")).distinct()
-                     .withColumn("_child_class", F.lit(True)))
-    pairs = pairs.join(child_classes, (pairs.viewer_id == child_classes.viewer_id)
-                       & (pairs.class_id == child_classes._cls), "left").drop(child_classes.viewer_id)
-    keep = (F.col("viewer_role") != "wali") | F.col("class_id").isNull() | F.col("_child_class").isNotNull()
+    sent = t.announcements.where(F.col("status") == "Terkirim")
     cls = t.school_classes.select("class_id", F.col("name").alias("class_name"))
     senders = t.accounts.select(F.col("user_id").alias("sender_id"), F.col("name").alias("sender_name"))
-    return (pairs.where(keep).join(cls, "class_id", "left").join(senders, "sender_id", "left")
-            .join(audiences(t), "announcement_id", "left")
-            .select("viewer_id", "announcement_id", "title", "body", "target_role", "class_id", "class_name",
-                    "sender_name", "created_at",
-                    F.size(F.array_distinct(F.col("reads.user_id"))).cast("long").alias("total_reads"),
-                    F.array_contains(F.col("reads.user_id"), F.col("viewer_id")).alias("has_read"), "audience"))
+    # An unknown reader may be anyone: has_read is then NULL for those who are not listed.
+    unlisted = F.when(~F.exists("reads.user_id", lambda r: r.isNull()), F.lit(False))
+    roles = F.when(F.col("target_role") == "semua", F.array(*map(F.lit, ("admin", "kepsek", "guru", "wali")))).otherwise(F.array("target_role"))
+    ann = (sent.withColumn("_key", _receipt_key()).join(_receipts(sent), "_key", "left")
+           .join(cls, "class_id", "left").join(senders, "sender_id", "left").join(audiences(t), "announcement_id", "left")
+           .select("announcement_id", "title", "body", "target_role", "class_id", "class_name", "sender_name", "created_at",
+                   F.size(F.array_distinct("reads.user_id")).cast("long").alias("total_reads"), "audience", "_readers",
+                   unlisted.alias("_unlisted"), F.explode(roles).alias("viewer_role")))
+    # Guardians only see class announcements for a class one of their linked children is in now.
+    by_class = (F.col("viewer_role") == "wali") & F.col("class_id").isNotNull()
+    child_classes = (t.guardianships.select(F.col("user_id").alias("viewer_id"), "student_id")
+                     .join(t.students.where(F.col("class_id").isNotNull()).select("student_id", "class_id"), "student_id")
+                     .select("viewer_id", "class_id").distinct())
+    guardians = v.where(F.col("viewer_role") == "wali").select("viewer_id").join(child_classes, "viewer_id")
+    wide = spread_product(ann.where(~by_class), v.select("viewer_id", "viewer_role"), "announcement_id", "viewer_id", on=["viewer_role"])
+    own_list = F.get("_readers", _list_of(F.col("viewer_id"), F.size("_readers")))
+    has_read = F.array_contains(own_list, F.col("viewer_id")) | F.col("_unlisted")
+    shown = lambda rows: rows.select("viewer_id", "announcement_id", "title", "body", "target_role", "class_id", "class_name", "sender_name",
+                                     "created_at", "total_reads", has_read.alias("has_read"), "audience")
+    return shown(wide).unionByName(shown(ann.where(by_class).join(guardians, "class_id")))
 
 
 def _top_items(items: DataFrame, k: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pantau.plans import messaging
-from tests.frames import TS, account, student, tables
+from tests.frames import D, TS, account, student, tables
 
 
 def plan(df) -> str:
@@ -23,6 +23,16 @@ def school(spark):
                             created_at=TS(2025, 3, 31, i), reads=reads) for i, role, c, reads in sent])
 
 
+def test_the_feed_knows_readers_and_looks_nothing_up_after_pairing(spark):
+    feed = messaging.announcement_feed(school(spark), as_of=D(2025, 3, 31))
+    assert {(r.viewer_id, r.announcement_id): r.has_read for r in feed.collect()} == {
+        (2, 1): False, (2, 4): True, (2, 5): None, (3, 1): True, (3, 2): False, (3, 3): None, (3, 5): None,
+        (4, 1): False, (4, 3): True, (4, 5): None}
+    assert {r.announcement_id: r.total_reads for r in feed.collect()}[1] == 101
+    joins = [line for line in plan(feed).splitlines() if "Join" in line]
+    assert "_line" in joins[0]
+
+
 def test_guardians_get_the_newest_unread_announcements_without_a_product(spark):
     notices = messaging.guardian_notifications(school(spark), k=2, now=TS(2025, 3, 31, 12))
     assert sorted((r.user_id, r.rank, r.source_id, r.title, r.description) for r in notices.collect()) == [
