@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pantau.operators import facts
 from pantau.plans import messaging
 from tests.frames import D, TS, account, student, tables
 
@@ -38,3 +39,9 @@ def test_guardians_get_the_newest_unread_announcements_without_a_product(spark):
     assert sorted((r.user_id, r.rank, r.source_id, r.title, r.description) for r in notices.collect()) == [
         (3, 1, 5, "title 5", "body 5"), (3, 2, 3, "title 3", "body 3"), (4, 1, 5, "title 5", "body 5"), (4, 2, 1, "title 1", "body 1")]
     assert "_line" not in plan(notices)
+
+
+def test_merging_versions_moves_each_value_once(spark):
+    t = school(spark)
+    for merged in (facts.full_scores(t), facts.attendance(t)):
+        assert "max_by" not in plan(merged) and "min_by" not in plan(merged)
