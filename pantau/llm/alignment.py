@@ -30,8 +30,8 @@ from pantau.session import require_checkpoint_dir
 
 #: Texts with more bytes are cut into ranges of this size.
 LONG = 1 << 16
-#: Text that is aligned at a time, and bytes that a tokenizer is given at a time.
-ALIGN_BYTES, STRING_BYTES = 6 << 20, 1 << 11
+#: Text that is aligned at a time, which takes up to 100 times its size in memory, and bytes that a tokenizer is given at a time.
+ALIGN_BYTES, STRING_BYTES = 2 << 20, 1 << 11
 #: Token pairs that are sent to all tasks at most: the commonest. The others are joined.
 COMMON_PAIRS = 1 << 20
 #: How byte-level tokenizers of this family split a text before merging bytes.
@@ -117,6 +117,7 @@ class AlignedPieces:
             pieces = pc.if_else(pa.array(self.broken), "", pieces)
             ids, _ = both.rebuilt(as_strings(pieces)[0])
         a, b = map(flat, ids)
+        del ids  # Python's numbers take far more room than the arrays.
         ends = tuple(np.cumsum(sizes[some]) for sizes, some in zip(both.sizes, (a, b)))
         closes = common_ends(ends)
         limits = text_bytes(pieces)[1][1:]

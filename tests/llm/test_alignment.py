@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pantau.llm import alignment
 from pantau.llm.encoders import tokenizer_path
+from pantau.llm.texts import by_bytes
 from tests.llm.test_text_jobs import ODD, prose
 
 A, B = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
@@ -71,3 +74,15 @@ def test_scores_of_links(spark, scratch_dir, monkeypatch):
     assert rows[0].groups_sha256 == "" and rows[-1].groups_sha256 != hashlib.sha256().hexdigest()
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch_dir}/none/documents.parquet")
     assert alignment.aligned_documents(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_memory_of_many_different_words():
+    with open(A, "rb") as a, open(B, "rb") as b:
+        both = alignment.Tokenizers(a.read(), b.read())
+    texts = [" ".join(f"w{i * 997 + k * k:x}" for k in range(3000)) for i in range(300)]
+    make, batch = alignment.align_short(lambda: both), pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    n = sum(len(make(part.column(0))[0]) for part in by_bytes([batch], "text", alignment.ALIGN_BYTES))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(texts) and peak < 300 << 20
