@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantau.llm.suffix_order import suffix_array
+from pantau.llm.suffix_order import ordered_suffixes
 from pantau.llm.texts import BASE, BYTE_VALUES, by_bytes, mix, powers, ragged_take, read_table, text_bytes
 from pantau.session import require_checkpoint_dir
 
@@ -112,24 +112,25 @@ def frequent_anchors(found: DataFrame) -> bytes:
 
 def repeated_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each text the spans that repeated runs of ``length`` bytes cover, from the order of all suffixes."""
-    joined, begins = bytearray(), []
-    numbers: list[int] = []
-    for text in texts:
-        begins.append(len(numbers))
-        numbers += [c + 2 for c in text]
-        numbers.append(1)
-        joined += text + b"\0"
-    numbers.append(0)
     sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    # A text's bytes are numbers from 2 on, its end is 1, and the end of all is 0.
+    numbers = np.append(np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 2, 0)
+    numbers[begins + sizes] = 1
     full = np.zeros(len(numbers), bool)  # where a run fits in its text
-    full[ragged_take(np.array(begins), np.maximum(sizes - length + 1, 0))] = True
-    order = np.array(suffix_array(numbers))
-    order = order[full[order]].tolist()
+    full[ragged_take(begins, np.maximum(sizes - length + 1, 0))] = True
+    order = ordered_suffixes(numbers, length)
+    order = order[full[order]]
+    a, b = order[:-1], order[1:]
+    # Neighbours are compared by eight bytes at a time.
+    words = np.lib.stride_tricks.sliding_window_view(np.append(numbers - 2, np.zeros(8, np.int64)).astype(np.uint8), 8)
+    words = np.ascontiguousarray(words).view(np.uint64)[:, 0]
+    for at in [*range(0, length - 8, 8), length - 8]:
+        same = words[a + at] == words[b + at]
+        a, b = a[same], b[same]
     repeats = np.zeros(len(numbers), bool)
-    for a, b in zip(order, order[1:]):
-        if joined[a:a + length] == joined[b:b + length]:
-            repeats[a] = repeats[b] = True
-    return [joined_spans(np.flatnonzero(repeats[b:b + n]), length) for b, n in zip(begins, sizes.tolist())]
+    repeats[a] = repeats[b] = True
+    return [joined_spans(np.flatnonzero(repeats[b:b + n]), length) for b, n in zip(begins.tolist(), sizes.tolist())]
 
 
 def joined_spans(starts: np.ndarray, length: int | np.ndarray) -> list[tuple[int, int]]:
@@ -180,8 +181,8 @@ def compare_runs(pieces: DataFrame, length: int) -> DataFrame:
                                                   pa.array(hashes.view(np.int64))], names=["doc", "start", "run"])
 
     runs = pieces.mapInArrow(read, "doc long, start int, run long")
-    often = runs.groupBy("run").count().where("count > 1").select("run")
-    return runs.join(often, "run").select("doc", "start", (F.col("start") + length).alias("end"))
+    count = F.count(F.lit(1)).over(Window.partitionBy("run"))
+    return runs.withColumn("count", count).where("count > 1").select("doc", "start", (F.col("start") + length).alias("end"))
 
 
 def cut_pieces(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
@@ -200,13 +201,17 @@ def cut_pieces(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
     return docs.join(places, "doc").mapInArrow(read, "anchor long, many boolean, doc long, begin int, piece binary")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder, compressed well, and read again."""
+    path = f"{require_checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
     """Spans (``doc``, ``start``, ``end``; bytes) of ``docs`` (``doc``, text) that repeated runs cover; they may overlap."""
-    spark = docs.sparkSession
     often = frequent_anchors(find_stretches(docs.select("doc", text), text, length))
-    path = f"{require_checkpoint_dir(spark)}/stretches-{uuid.uuid4().hex}"
-    find_stretches(docs, text, length, often).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = stored(find_stretches(docs, text, length, often), "stretches")
     kinds = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "begin", "size")).alias("one"))
     # Where every stretch has an equal one, all of them are repeats already.
     anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
@@ -214,7 +219,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
              .select("doc", F.col("begin").alias("start"), (F.col("begin") + F.col("size")).alias("end")))
     mixed = (kinds.join(anchors, "anchor")
              .select("anchor", (F.col("kinds") > SORTED_STRETCHES).alias("many"), "one.*"))
-    pieces = cut_pieces(docs, mixed, text).checkpoint()
+    pieces = stored(cut_pieces(docs, mixed, text), "pieces")
     return (whole.unionByName(sort_stretches(pieces.where("not many"), length))
             .unionByName(compare_runs(pieces.where("many"), length)))
 

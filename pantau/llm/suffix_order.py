@@ -1,97 +1,45 @@
-"""Suffix arrays by linear grouping: suffixes are first grouped by their longest Lyndon prefix, then put in order.
+"""Suffix arrays by prefix doubling: suffixes in order of their first numbers are put in order of twice as many.
 
-A Lyndon word is smaller than all its own suffixes. The longest one that a
-suffix starts with ends where the next smaller suffix begins. Groups are intervals of
-one array, so a group is told by where it starts, and groups compare like these numbers.
+The rest of a suffix, after the numbers that are in order, is a suffix itself,
+whose rank is known. Only suffixes that still share their rank with others are sorted again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def suffix_array(text: list[int]) -> list[int]:
-    """Starts of the suffixes of ``text`` in ascending order. Its last number must be smaller than all others."""
-    n = len(text)
-    if n < 2:
-        return list(range(n))
-    group, before = lyndon_groups(text)
-    # The last suffix is the smallest. A suffix in order puts those in order whose Lyndon prefix ends before it.
-    order, free, placed = [-1] * n, list(range(n)), bytearray(n)
-    order[0], placed[n - 1] = n - 1, 1
-    for rank in range(n):
-        at = order[rank] - 1
-        while at >= 0 and not placed[at]:
-            start = group[at]
-            slot = free[start]
-            free[start] = slot + 1
-            order[slot] = at
-            placed[at] = 1
-            at = before[at]
-    return order
+import numpy as np
 
 
-def lyndon_groups(text: list[int]) -> tuple[list[int], list[int]]:
-    """For each suffix the start of its group, and the nearest suffix to its left in a lower group (-1: none).
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """Starts of the suffixes of ``text`` in ascending order. Its last number must be smaller than all others."""
+    return ordered_suffixes(np.asarray(text, np.int64)).tolist()
+
 
-    Suffixes start out grouped by their first number. Groups are taken from the
-    highest down. What stands before a member, in a lower group, has a longer
-    Lyndon prefix than known so far: it moves up behind its old group, the
-    further the more members follow it.
-    """
+def ordered_suffixes(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """``suffix_array`` of an array of numbers from 0 on; with ``depth``, suffixes that agree in so many numbers may stand in any order."""
     n = len(text)
-    members = sorted(range(n), key=text.__getitem__)
-    place, group, ends = [0] * n, [0] * n, [0] * (n + 1)
-    start = 0
-    for slot, at in enumerate(members):
-        if text[at] != text[members[start]]:
-            start = slot
-        place[at], group[at], ends[start] = slot, start, slot + 1
-    before = [-1] * n
-    end = n
-    while end > 0:
-        start = group[members[end - 1]]
-        if end - start == 1:  # most groups: at most one suffix moves up
-            at = members[start]
-            left = at - 1
-            while left >= 0 and group[left] >= start:
-                left = before[left]
-            before[at] = left
-            end = start
-            if left >= 0:
-                old = group[left]
-                last = ends[old] - 1
-                if last > old:
-                    other, slot = members[last], place[left]
-                    members[slot], members[last] = other, left
-                    place[other], place[left] = slot, last
-                    group[left] = last
-                    ends[last], ends[old] = last + 1, last
-            continue
-        followers: dict[int, int] = {}
-        for at in sorted(members[start:end]):
-            left = at - 1
-            while left >= 0 and group[left] >= start:
-                left = before[left]
-            before[at] = left
-            if left >= 0:
-                followers[left] = followers.get(left, 0) + 1
-        end = start
-        by_count: dict[int, list[int]] = {}
-        for left, count in followers.items():
-            by_count.setdefault(count, []).append(left)
-        for count in sorted(by_count, reverse=True):
-            lower: dict[int, int] = {}  # of each group that loses members, the new end
-            for left in by_count[count]:
-                old = group[left]
-                last = lower.get(old, ends[old]) - 1
-                other, slot = members[last], place[left]
-                members[slot], members[last] = other, left
-                place[other], place[left] = slot, last
-                lower[old] = last
-            for left in by_count[count]:
-                old = group[left]
-                if old in lower and lower[old] > old:
-                    group[left] = lower[old]
-            for old, new in lower.items():
-                if new > old:
-                    ends[new], ends[old] = ends[old], new
-    return group, before
+    if n < 2:
+        return np.arange(n)
+    # As many numbers as fit in 63 bits are compared at once.
+    bits = max(int(text.max()).bit_length(), 1)
+    known = max(63 // bits, 1)
+    padded, keys = np.append(text, np.zeros(known, np.int64)), np.zeros(n, np.int64)
+    for i in range(known):
+        keys = keys << bits | padded[i:i + n]
+    order, rank = np.argsort(keys), np.zeros(n, np.int64)
+    slots, at, keys = np.arange(n), order, np.sort(keys)
+    while True:
+        # A rank is the first place of those that agree so far.
+        first = np.append(True, keys[1:] != keys[:-1])
+        rank[at] = slots[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]
+        slots = slots[~(first & np.append(first[1:], True))]
+        if not len(slots) or (depth is not None and known >= depth):
+            return order
+        # No suffix that agrees with another one has ended, since the last number is unique.
+        at = order[slots]
+        keys = rank[at] * n + rank[at + known]
+        by = np.argsort(keys)
+        at, keys = at[by], keys[by]
+        order[slots] = at
+        known *= 2

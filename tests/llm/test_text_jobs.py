@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pantau.llm import encoders, fingerprints, languages, mixing, simhash_groups, tiling, token_counts, token_files, toxicity, wrappers
+from pantau.llm import encoders, fingerprints, languages, mixing, repeats, simhash_groups, tiling, token_counts, token_files, toxicity, wrappers
 from pantau.llm.boundaries import Boundaries
 from pantau.llm.encoders import tokenizer_path
 from pantau.llm.repeats import remove_repeats
@@ -36,6 +38,15 @@ def test_suffixes_are_in_order():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffixes_take_about_as_long_as_a_few_sorts():
+    numbers = np.frombuffer(prose(8, 40_000).encode(), np.uint8).tolist() + [0]
+    times = [time.process_time()]
+    for sort in (lambda: [sorted(range(len(numbers)), key=numbers.__getitem__) for _ in range(5)], lambda: suffix_array(numbers)):
+        sort()
+        times.append(time.process_time())
+    assert times[2] - times[1] < times[1] - times[0]
+
+
 def test_boundaries_round_trip():
     for numbers in ([], [0], [5, 5, 5], list(range(0, 90_000, 450)), [0, 1 << 30]):
         coded = Boundaries.of(numbers)
@@ -72,6 +83,16 @@ def test_repeats_match_brute_force(spark):
         assert got[key] == bytes(c for j, c in enumerate(text) if j not in gone), key
 
 
+def test_repeats_of_anchors_with_many_stretches(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_STRETCHES", 0)
+    test_repeats_match_brute_force(spark)
+    pieces = spark.createDataFrame([(i, 10, bytearray(b"%d" % i + b"run" * 70)) for i in range(9)], "doc long, begin int, piece binary")
+    spans = repeats.compare_runs(pieces, 200)
+    assert sorted(map(tuple, spans.collect())) == [(i, 11 + k, 211 + k) for i in range(9) for k in range(11)]
+    # Each run moves once, with no join of the runs and their counts.
+    assert "Join" not in spans._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_fingerprints_are_grouped_like_all_pairs(spark):
     rng = random.Random(2)
     prints = [0, 0]
