@@ -169,9 +169,12 @@ def meeting_nodes(signed: DataFrame, nodes: DataFrame) -> DataFrame:
 
     All rows rank keys alike. So of the keys that two similar sets have in common, neither leaves out the rarest.
     Rows that aren't ``nodes``, copies of others, drop out last, when few keys are left to move.
+    Keys are by far the most rows here, so they move once: they are dealt out first, then counted and joined where they are.
     """
-    keys = signed.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
+    keys = signed.where("node is not null").select("node", F.explode("keys").alias("key")).repartition("key")
+    # The count needs the nodes too: Spark deals out rows once for two uses only if both read the same columns.
+    shared = (keys.groupBy("key").agg(F.count("node").alias("count"), F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select("key", "count"))
     odd = F.col("key").bitwiseAND(F.lit(1))
     rank = F.row_number().over(Window.partitionBy("node", odd).orderBy(F.desc("count"), "key"))
     ranked = keys.join(shared, "key").withColumn("_rank", rank).join(nodes.select("node", "spare_even", "spare_odd"), "node")

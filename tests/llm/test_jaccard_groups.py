@@ -74,3 +74,14 @@ def test_bands_cover_all_linked_sizes():
     for small in range(1, 3000):
         band = np.searchsorted(known[:, 0], small, "right") - 1
         assert small * 100 // jaccard_groups.SIMILAR <= known[band, 1]
+
+
+def test_keys_are_dealt_out_once(spark, scratch_dir):
+    rows = [(i, [i // 2 * 2, i // 3 * 2, 100 + 2 * i], 0, 0) for i in range(12)]
+    spark.createDataFrame(rows, "node long, keys array<long>, spare_even long, spare_odd long").write.parquet(f"{scratch_dir}/signed")
+    signed = spark.read.parquet(f"{scratch_dir}/signed")
+    met = jaccard_groups.meeting_nodes(signed, signed)
+    own = [[key for key in keys if sum(key in other for _, other, _, _ in rows) > 1] for _, keys, _, _ in rows]
+    assert sorted(map(tuple, met.collect())) == sorted((key, i) for i, keys in enumerate(own) for key in keys)
+    plan = met._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate explode") == 1
