@@ -10,10 +10,13 @@ the runs are first brought together:
    for all.
 3. What is left are stretches that share an anchor and differ elsewhere, some without an equal one. Their suffixes are sorted; runs that stand
    next to each other and agree in ``length`` bytes are repeats.
+4. Very common anchors have too many different stretches to be sorted together. These are cut into parts, which
+   are brought together by the longer content that all runs of a part hold; then steps 2 and 3 are made with the parts.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -29,7 +32,8 @@ from pantau.session import require_checkpoint_dir
 LENGTH = 200
 #: Bytes of an anchor. The rest of a run decides how far anchors lie apart.
 ANCHOR = 64
-#: Different stretches of one anchor whose suffixes are sorted together. Anchors with more are compared run by run.
+#: Different stretches of one anchor whose suffixes are sorted together. Those of anchors with more are cut into parts,
+#: and the parts of which there are still more are compared run by run.
 SORTED_STRETCHES = 1000
 #: Bits of the filter that most anchors which occur once stop at; a power of two.
 FILTER_BITS = 1 << 27
@@ -49,15 +53,9 @@ class RunHashes:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
-def stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """All stretches of the texts: index of the text, first byte in it, bytes, hash of the anchor, hash of the content."""
-    data, starts = text_bytes(texts)
-    sizes = np.diff(starts)
-    runs = np.maximum(sizes - length + 1, 0)
-    if not runs.sum():
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    hashes = RunHashes(data)
-    at = np.arange(len(data) - ANCHOR + 1)
+def run_anchors(hashes: RunHashes, size: int, length: int) -> np.ndarray:
+    """For each run of ``length`` in ``size`` bytes, where its anchor begins."""
+    at = np.arange(size - ANCHOR + 1)
     # The upper bits are the hash, the lower ones the place: the first of equal ones is the least.
     place = np.uint64((1 << 31) - 1)
     least = hashes.of(at, at + ANCHOR) & ~place | at.astype(np.uint64)
@@ -66,8 +64,19 @@ def stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
         step = min(done, width - done)
         least = np.minimum(least[:-step], least[step:])
         done += step
+    return (least & place).astype(np.int64)
+
+
+def stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """All stretches of the texts: index of the text, first byte in it, bytes, hash of the anchor, hash of the content."""
+    data, starts = text_bytes(texts)
+    sizes = np.diff(starts)
+    runs = np.maximum(sizes - length + 1, 0)
+    if not runs.sum():
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+    hashes = RunHashes(data)
     run = ragged_take(starts[:-1], runs)
-    anchor = (least[run] & place).astype(np.int64)
+    anchor = run_anchors(hashes, len(data), length)[run]
     text = np.repeat(np.arange(len(sizes)), runs)
     first = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text) != 0)]))
     last = np.append(first[1:], len(run)) - 1
@@ -170,8 +179,39 @@ def sort_stretches(pieces: DataFrame, length: int) -> DataFrame:
             .mapInArrow(read, "doc long, start int, end int"))
 
 
+def split_stretches(pieces: DataFrame, length: int) -> DataFrame:
+    """The stretches in ``pieces`` cut into parts of a few runs, with the ``begin`` of their stretch as ``origin``.
+
+    Equal runs begin equally far before their anchor. So the runs are parted by that distance, and the new
+    anchor of a part is the content that all runs at its distances hold: all but a few of their bytes.
+    """
+    # About as many parts in a stretch as runs in a part.
+    most = math.isqrt(length - ANCHOR) + 1
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "piece"):
+            own = batch.column("piece").to_pylist()
+            sizes = np.array([len(piece) for piece in own])
+            starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(own), np.uint8)
+            hashes, runs = RunHashes(data), sizes - length + 1
+            run, row = ragged_take(starts, runs), np.repeat(np.arange(len(sizes)), runs)
+            anchor = run_anchors(hashes, len(data), length)[starts]
+            part = (anchor[row] - run) // most
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(part) != 0) | (np.diff(row) != 0)]))
+            begin, end, row = run[first], run[np.append(first[1:], len(run)) - 1] + length, row[first]
+            shared = anchor[row] - part[first] * most
+            origin = batch.column("begin").to_numpy()[row]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(row)), pa.array(origin), pa.array((origin + begin - starts[row]).astype(np.int32)),
+                 pa.array((end - begin).astype(np.int32)), pa.array(hashes.of(shared, shared + length - most + 1).view(np.int64)),
+                 pa.array(hashes.of(begin, end).view(np.int64))],
+                names=["doc", "origin", "begin", "size", "anchor", "content"])
+
+    return pieces.mapInArrow(read, "doc long, origin int, begin int, size int, anchor long, content long")
+
+
 def compare_runs(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated spans in ``pieces`` by counting the hashes of all their runs: for anchors with very many stretches."""
+    """Repeated spans in ``pieces`` by counting the hashes of all their runs: for anchors with very many parts of stretches."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, begin, piece in zip(*(batch.column(c).to_pylist() for c in ("doc", "begin", "piece"))):
@@ -208,20 +248,35 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def repeated_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
-    """Spans (``doc``, ``start``, ``end``; bytes) of ``docs`` (``doc``, text) that repeated runs cover; they may overlap."""
-    often = frequent_anchors(find_stretches(docs.select("doc", text), text, length))
-    found = stored(find_stretches(docs, text, length, often), "stretches")
-    kinds = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "begin", "size")).alias("one"))
+def match_stretches(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of the stretches that have an equal one, and the different stretches of anchors where some have none.
+
+    Of equal stretches the second table holds one; ``many`` tells whether its anchor has too many to be sorted.
+    """
+    place = [c for c in found.columns if c not in ("anchor", "content")]
+    kinds = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*place)).alias("one"))
     # Where every stretch has an equal one, all of them are repeats already.
     anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     whole = (found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("doc", F.col("begin").alias("start"), (F.col("begin") + F.col("size")).alias("end")))
     mixed = (kinds.join(anchors, "anchor")
              .select("anchor", (F.col("kinds") > SORTED_STRETCHES).alias("many"), "one.*"))
+    return whole, mixed
+
+
+def repeated_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
+    """Spans (``doc``, ``start``, ``end``; bytes) of ``docs`` (``doc``, text) that repeated runs cover; they may overlap."""
+    often = frequent_anchors(find_stretches(docs.select("doc", text), text, length))
+    whole, mixed = match_stretches(stored(find_stretches(docs, text, length, often), "stretches"))
     pieces = stored(cut_pieces(docs, mixed, text), "pieces")
-    return (whole.unionByName(sort_stretches(pieces.where("not many"), length))
-            .unionByName(compare_runs(pieces.where("many"), length)))
+    large = pieces.where("many").select("doc", "begin", "piece")
+    equal_parts, mixed = match_stretches(stored(split_stretches(large, length), "parts"))
+    parts = stored(large.withColumnRenamed("begin", "origin").join(mixed, ["doc", "origin"])
+                   .select("anchor", "many", "doc", "begin", F.expr("substring(piece, begin - origin + 1, size)").alias("piece")),
+                   "part-pieces")
+    return (whole.unionByName(equal_parts)
+            .unionByName(sort_stretches(pieces.unionByName(parts).where("not many"), length))
+            .unionByName(compare_runs(parts.where("many"), length)))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:

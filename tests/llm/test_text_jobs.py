@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,28 @@ def test_repeats_of_anchors_with_many_stretches(spark, monkeypatch):
     assert "Join" not in spans._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("most", [0, 8])
+def test_few_runs_of_a_common_passage_are_compared_one_by_one(spark, monkeypatch, most):
+    """Made-up texts around a line too short to repeat, around a long passage, and copies of a text with one letter changed."""
+    line, passage, copied = prose(20, 30)[:90], prose(21, 90)[:290], prose(22, 120)
+    texts = [f"{prose(100 + i, 50)}{line}{prose(200 + i, 50)}" for i in range(12)]
+    texts += [f"{prose(300 + i, 50)}{passage}{prose(400 + i, 50)}" for i in range(12)]
+    texts += [f"{copied[:at]}#{copied[at + 1:]}" for at in range(150, 450, 25)]
+    compared, compare = [], repeats.compare_runs
+    monkeypatch.setattr(repeats, "SORTED_STRETCHES", most)
+    monkeypatch.setattr(repeats, "compare_runs", lambda pieces, length: compared.append(pieces) or compare(pieces, length))
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame(spark, texts)).collect()}
+    runs = Counter(text[i:i + 200] for text in texts for i in range(len(text) - 199))
+    for key, text in enumerate(texts):
+        gone = {j for i in range(len(text) - 199) if runs[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+        assert got[key].decode() == "".join(c for j, c in enumerate(text) if j not in gone), key
+    listed = Counter()
+    for piece in compared[0].collect():
+        listed[piece.doc] += len(piece.piece) - 199
+    # Where a passage ends, one part of a stretch is in doubt, of 12 runs at most. Without parts all 137 runs would be listed.
+    assert 0 < max(listed.values()) <= 100
+
+
 def test_near_fingerprints_are_grouped_like_all_pairs(spark):
     rng = random.Random(2)
     prints = [0, 0]
